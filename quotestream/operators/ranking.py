@@ -11,6 +11,12 @@ carries a third of all quotes that task would have to sort a third of the table.
    partition boundary, so this table is small whatever the data's skew.
 4. A window over that small table gives, per pair, how many rows of the group lie in
    earlier partitions; the row number is that count plus the row's local position.
+
+The placed rows are checkpointed (written once to the session's shared checkpoint
+folder) between steps 2 and 3. Both later steps read them, and they must see the same
+partition and position for every row: recomputing the range partitioning twice could
+sample different boundaries. The checkpoint also cuts the lineage, so a lost executor
+re-reads the written rows instead of recomputing them.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.operators.joins import DEFAULT_BROADCAST_ROWS
+from quotestream.session import shared_folder
 
 
 def rank_within(
@@ -37,6 +44,7 @@ def rank_within(
     ``row_number() over (partition by group order by ...)``.
     """
     spark = frame.sparkSession
+    shared_folder(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(group), *order]
     placed = (
@@ -44,17 +52,20 @@ def rank_within(
         .sortWithinPartitions(*sort_keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     pairs = placed.groupBy("_part", group).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     pairs = pairs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    pairs = pairs.select("_part", group, "_first", "_before")
+    pairs = pairs.select(F.col("_part").alias("_p_part"), F.col(group).alias("_p_group"), "_first", "_before")
     # The pair table has at most (groups + partitions) rows. A one-pass HyperLogLog
     # estimate of the group count bounds it before it is broadcast; beyond the bound
     # the join is a shuffle on (partition, group), which no single group can skew.
     groups = frame.agg(F.approx_count_distinct(group, 0.02)).first()[0] or 0
     if groups * 1.1 + parts <= DEFAULT_BROADCAST_ROWS:
         pairs = F.broadcast(pairs)
-    ranked = placed.join(pairs, ["_part", group])
+    # Null-safe on the group, so rows with a null group are numbered like any other group.
+    matched = (placed["_part"] == pairs["_p_part"]) & placed[group].eqNullSafe(pairs["_p_group"])
+    ranked = placed.join(pairs, matched)
     rank = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
-    return ranked.withColumn(name, rank).drop("_part", "_seq", "_first", "_before")
+    return ranked.withColumn(name, rank).drop("_part", "_seq", "_first", "_before", "_p_part", "_p_group")

@@ -195,3 +195,78 @@ def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What a last-arrival upsert of the canonical log would do to the stored table."""
     flagged = ops.split_good_and_bad(canonical_log(spark, folder), keep=POSITIONS)
     return ops.merge_outcome_counts(flagged, stored_quotes(spark, folder))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names) for the
+# jobs above whose result SQL can state without decoding messages.
+
+LOGS_SQL = """
+    SELECT topic, "partition", "offset", "timestamp", value FROM quote_messages
+    UNION ALL
+    SELECT topic, "partition", "offset", "timestamp", value FROM verbose_messages
+"""
+
+MESSAGE_COUNT_SQL = f"""
+SELECT topic, count(*) AS n FROM ({LOGS_SQL}) GROUP BY topic
+"""
+
+END_OFFSETS_SQL = f"""
+SELECT topic, "partition", max("offset") + 1 AS next_offset FROM ({LOGS_SQL}) GROUP BY topic, "partition"
+"""
+
+PARTITION_LOAD_SQL = f"""
+SELECT topic, "partition", count(*) AS n,
+       sum(coalesce(octet_length(value), 0))::BIGINT AS bytes,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share
+FROM ({LOGS_SQL}) GROUP BY topic, "partition"
+"""
+
+GROUP_POSITIONS_SQL = """
+    SELECT group_id, topic, "partition", next_offset AS position FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY group_id, topic, "partition" ORDER BY committed_at DESC, next_offset DESC) AS rn
+        FROM consumer_offsets) WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH logs AS ({LOGS_SQL}),
+parts AS (SELECT DISTINCT topic, "partition" FROM logs),
+groups AS (SELECT DISTINCT group_id FROM consumer_offsets),
+pos AS ({GROUP_POSITIONS_SQL})
+SELECT g.group_id, p.topic, p."partition", pos.position,
+       (SELECT count(*) FROM logs l WHERE l.topic = p.topic AND l."partition" = p."partition"
+          AND (pos.position IS NULL OR l."offset" >= pos.position)) AS lag
+FROM groups g CROSS JOIN parts p
+LEFT JOIN pos ON pos.group_id = g.group_id AND pos.topic = p.topic AND pos."partition" = p."partition"
+"""
+
+UNREAD_MESSAGE_COUNT_SQL = f"""
+WITH logs AS ({LOGS_SQL}),
+pos AS (SELECT * FROM ({GROUP_POSITIONS_SQL}) WHERE group_id = 'quote-loader')
+SELECT l.topic,
+       count(*) FILTER (WHERE pos.position IS NULL OR l."offset" >= pos.position) AS unread,
+       count(*) AS total
+FROM logs l LEFT JOIN pos ON pos.topic = l.topic AND pos."partition" = l."partition"
+GROUP BY l.topic
+"""
+
+BATCH_SCAN_SQL = """
+SELECT topic, "partition", "offset", "timestamp", value FROM quote_messages WHERE topic = 'quotes_other'
+"""
+
+INCREMENTAL_SCAN_SQL = f"""
+WITH pos AS (SELECT * FROM ({GROUP_POSITIONS_SQL}) WHERE group_id = 'quote-loader')
+SELECT m.topic, m."partition", m."offset", m."timestamp", m.value
+FROM quote_messages m LEFT JOIN pos ON pos.topic = m.topic AND pos."partition" = m."partition"
+WHERE pos.position IS NULL OR m."offset" >= pos.position
+"""
+
+EXACT_REPLAYS_SQL = """
+WITH r AS (
+    SELECT topic, "partition", "offset",
+           count(*) OVER (PARTITION BY value) AS copies,
+           row_number() OVER (PARTITION BY value ORDER BY topic, "partition", "offset") AS rn
+    FROM quote_messages WHERE value IS NOT NULL)
+SELECT topic AS first_topic, "partition" AS first_partition, "offset" AS first_offset, copies
+FROM r WHERE rn = 1 AND copies >= 2
+"""

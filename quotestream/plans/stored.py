@@ -92,3 +92,57 @@ def round_trip_check(spark: SparkSession, folder: str) -> DataFrame:
             )
         )
     return results[0].unionByName(results[1])
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+TABLE_SCAN_SQL = """
+SELECT symbol, last_trade_date_time, change_percent, change_price, last_close_price,
+       last_trade_price, last_trade_size, stock_index FROM stock_quotes
+"""
+
+QUOTE_COUNT_SQL = """
+SELECT count(*) AS n FROM stock_quotes
+"""
+
+SAMPLE_SYMBOLS_SQL = """
+SELECT coalesce(string_agg(symbol, ', ' ORDER BY symbol), '') AS symbols
+FROM (SELECT symbol FROM stock_quotes ORDER BY symbol LIMIT 3)
+"""
+
+NEWEST_FIRST_HISTORY_SQL = """
+SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY last_trade_date_time DESC)::INTEGER AS recency
+FROM stock_quotes
+"""
+
+LATEST_N_PER_SYMBOL_SQL = f"""
+SELECT * FROM ({NEWEST_FIRST_HISTORY_SQL}) WHERE recency <= 5
+"""
+
+LATEST_QUOTE_PER_SYMBOL_SQL = f"""
+SELECT symbol, last_trade_date_time, change_percent, change_price, last_close_price,
+       last_trade_price, last_trade_size, stock_index
+FROM ({NEWEST_FIRST_HISTORY_SQL}) WHERE recency = 1
+"""
+
+SYMBOL_HISTORY_RANGE_SQL = """
+SELECT *, row_number() OVER (ORDER BY last_trade_date_time DESC)::INTEGER AS recency
+FROM stock_quotes
+WHERE symbol = 'QZB'
+  AND last_trade_date_time >= TIMESTAMPTZ '2026-03-09 00:00:00+00'
+  AND last_trade_date_time < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+"""
+
+STAMP_VERSION_SQL = """
+SELECT symbol, last_trade_date_time, epoch_us(last_trade_date_time) AS version FROM stock_quotes
+"""
+
+WATCHLIST_LATEST_QUOTES_SQL = """
+WITH entries AS (SELECT DISTINCT list_name, upper(trim(symbol)) AS symbol, exchange FROM watchlists),
+matched AS (
+    SELECT e.list_name, e.symbol, q.last_trade_date_time, q.last_trade_price, q.stock_index,
+           row_number() OVER (PARTITION BY e.list_name, e.symbol ORDER BY q.last_trade_date_time DESC) AS rn
+    FROM entries e JOIN stock_quotes q
+      ON q.symbol = e.symbol AND (e.exchange IS NULL OR e.exchange = q.stock_index))
+SELECT list_name, symbol, last_trade_date_time, last_trade_price, stock_index FROM matched WHERE rn = 1
+"""
