@@ -15,6 +15,11 @@ Spark's ``from_json`` does the parsing. Two details make it strict:
   string. A value that looks like an object, an array or a boolean is therefore checked
   once more through a VARIANT parse of the document; this second parse only runs for
   such rare values because it sits behind a CASE.
+
+:func:`json_object` gives the parsed struct and :func:`scalar_field` the guarded text of
+one field. Callers that filter on the fields should parse in a step of its own (see
+``decode_messages``): Spark may push a filter below the projection that parses, and a
+filter condition re-evaluates the parse for every field it mentions.
 """
 
 from __future__ import annotations
@@ -55,18 +60,27 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"w":'), text, F.lit("}"))
 
 
+def json_object(text: Column, keys: Iterable[str]) -> Column:
+    """``struct<keys>`` of the fields' JSON text when ``text`` is one strict JSON object, else null fields.
+
+    Values are not yet guarded: use :func:`scalar_field` on each field.
+    """
+    return F.from_json(_wrapped(text), f"w {_struct_ddl(keys)}", STRICT_JSON).getField("w")
+
+
+def scalar_field(parsed: Column, text: Column, key: str) -> Column:
+    """Field ``key`` of a :func:`json_object` struct, null unless its token was a string or a number."""
+    value = parsed.getField(key)
+    return F.when(
+        _looks_structured(value) & ~_is_string_token(F.try_parse_json(text), key), F.lit(None).cast("string")
+    ).otherwise(value)
+
+
 def json_object_fields(text: Column, keys: Iterable[str]) -> dict[str, Column]:
     """Text of each of ``keys`` when ``text`` is one strict JSON object, else nulls."""
     keys = list(keys)
-    parsed = F.from_json(_wrapped(text), f"w {_struct_ddl(keys)}", STRICT_JSON).getField("w")
-    document = F.try_parse_json(text)
-    fields = {}
-    for key in keys:
-        value = parsed.getField(key)
-        fields[key] = F.when(
-            _looks_structured(value) & ~_is_string_token(document, key), F.lit(None).cast("string")
-        ).otherwise(value)
-    return fields
+    parsed = json_object(text, keys)
+    return {key: scalar_field(parsed, text, key) for key in keys}
 
 
 def json_array_fields(text: Column, keys: Iterable[str]) -> Column:

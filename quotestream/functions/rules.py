@@ -17,8 +17,14 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A trade time as the wire writes it: whole seconds and a literal Z.
 TRADE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-# Leading or trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The white-space characters trimmed from number text: ASCII space and controls
+# \t \n \v \f \r, the separators \x1c-\x1f, and the Unicode spaces \x85, \xa0,
+# \u1680, \u2000-\u200a, \u2028, \u2029, \u202f, \u205f and \u3000.
+WHITE_SPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def utf8_text(value: Column) -> Column:
@@ -32,8 +38,13 @@ def clean_text(text: Column) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
+def trim_space(text: Column) -> Column:
+    """Remove surrounding white space (the set in :data:`WHITE_SPACE`)."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def _number_text(text: Column) -> Column:
-    return F.regexp_replace(F.translate(text, ",", ""), _EDGE_SPACE, "")
+    return trim_space(F.translate(text, ",", ""))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from quotestream.functions import (
     clean_text,
     json_array_fields,
-    json_object_fields,
     json_string_content,
     parse_decimal,
     parse_size,
@@ -29,6 +28,7 @@ from quotestream.functions import (
     utf8_text,
     version_micros,
 )
+from quotestream.functions.json_fields import json_object, scalar_field
 from quotestream.schema import (
     CANONICAL_TO_FEED,
     CANONICAL_TO_VERBOSE,
@@ -70,12 +70,19 @@ def decode_messages(
     is its string content or number text, and null when missing, JSON null or not a
     scalar. No cleaning happens here. The message key is dropped; ``keep`` names the
     message columns carried along.
+
+    The document is parsed once per message, in a generator step
+    (``explode(array(parsed))``) that later filters cannot be pushed below, so
+    filtering on the decoded fields never parses a message twice.
     """
     names = _dialect_keys(dialect)
-    fields = json_object_fields(message_text(F.col("value"), dialect), names.values())
-    return messages.select(
-        *[F.col(c) for c in keep],
-        *[fields[names[c]].alias(c) for c in QUOTE_COLUMNS],
+    carried = [F.col(c) for c in keep]
+    texts = messages.select(*carried, message_text(F.col("value"), dialect).alias("_text"))
+    parsed = texts.select(
+        *carried, "_text", F.explode(F.array(json_object(F.col("_text"), names.values()))).alias("_json")
+    )
+    return parsed.select(
+        *carried, *[scalar_field(F.col("_json"), F.col("_text"), names[c]).alias(c) for c in QUOTE_COLUMNS]
     )
 
 
@@ -109,13 +116,24 @@ def _any_null(columns: Iterable[Column]) -> Column:
     return condition
 
 
+def settled(frame: DataFrame) -> DataFrame:
+    """``frame`` with every column computed once, in a step later filters cannot be pushed below.
+
+    Spark pushes a filter below the projection that computes its columns by inlining
+    their expressions, and a filter condition gets no common-subexpression elimination,
+    so filtering on typed fields would type every message twice. A generator
+    (``inline`` of a one-element array) is a step filters stay above.
+    """
+    return frame.select(F.inline(F.array(F.struct(*[F.col(c) for c in frame.columns]))))
+
+
 def with_typed_fields(decoded: DataFrame, reason: str | None = None) -> DataFrame:
     """Replace the eight text fields by their typed values; optionally add the reject reason."""
     text = {c: F.col(c) for c in QUOTE_COLUMNS}
     typed = typed_fields(text)
     others = [F.col(c) for c in decoded.columns if c not in QUOTE_COLUMNS]
     extra = [rejection_reason(text, typed).alias(reason)] if reason else []
-    return decoded.select(*others, *[typed[c].alias(c) for c in QUOTE_COLUMNS], *extra)
+    return settled(decoded.select(*others, *[typed[c].alias(c) for c in QUOTE_COLUMNS], *extra))
 
 
 def _failure_message(position: Sequence[str]) -> Column:

@@ -21,3 +21,19 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     if frame.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(frame)
     return frame
+
+
+def spread_over_cores(frame: DataFrame, *columns: str) -> DataFrame:
+    """``frame`` hash-partitioned on ``columns`` over every core, when its scan gives fewer tasks.
+
+    A table of a few large files can scan as fewer tasks than there are cores, which
+    leaves cores idle in CPU-bound work such as JSON parsing. A frame with at least as
+    many partitions as cores (the normal case on a cluster) is returned unchanged,
+    without a shuffle; so is a streaming frame.
+    """
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores, *columns)

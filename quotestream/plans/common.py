@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestream.operators.decoding import decode_messages, type_quotes
 from quotestream.session import run_folder, unique_name
 from quotestream.sinks.store import QuoteStore
-from quotestream.sources.messages import read_messages
+from quotestream.sources.messages import read_messages, spread_for_decoding
 from quotestream.sources.tables import read_quotes, read_table, table_path
 
 CANONICAL_LOG = "quote_messages"
@@ -43,7 +43,7 @@ def typed_log(
 ) -> DataFrame:
     """Good typed quotes of the canonical or verbose log, with the ``keep`` message columns."""
     log = canonical_log(spark, folder) if dialect == "canonical" else verbose_log(spark, folder)
-    return type_quotes(decode_messages(log, dialect, keep=keep))
+    return type_quotes(decode_messages(spread_for_decoding(log), dialect, keep=keep))
 
 
 def seeded_store(spark: SparkSession, folder: str, run: str, table: str = "stock_quotes") -> QuoteStore:

@@ -19,7 +19,7 @@ from quotestream.plans.common import (
     typed_log,
     verbose_log,
 )
-from quotestream.sources.messages import group_positions, messages_since
+from quotestream.sources.messages import group_positions, messages_since, spread_for_decoding
 from quotestream.sources.tables import read_table
 
 LOADER_GROUP = "quote-loader"
@@ -27,12 +27,12 @@ LOADER_GROUP = "quote-loader"
 
 def decode_canonical(spark: SparkSession, folder: str) -> DataFrame:
     """Every canonical message decoded into its position, publish time and eight text fields."""
-    return decode_messages(canonical_log(spark, folder), "canonical")
+    return decode_messages(spread_for_decoding(canonical_log(spark, folder)), "canonical")
 
 
 def decode_verbose(spark: SparkSession, folder: str) -> DataFrame:
     """Every verbose (twice-encoded) message decoded into the eight canonical text fields."""
-    return decode_messages(verbose_log(spark, folder), "verbose")
+    return decode_messages(spread_for_decoding(verbose_log(spark, folder)), "verbose")
 
 
 def type_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,21 +43,21 @@ def type_quotes(spark: SparkSession, folder: str) -> DataFrame:
 def reject_bad_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical messages that cannot be typed, with the reason, written to a quarantine folder."""
     quarantine = f"{new_run(spark, 'quarantine')}/rejected"
-    ops.reject_bad_quotes(canonical_log(spark, folder)).write.parquet(quarantine)
+    ops.reject_bad_quotes(spread_for_decoding(canonical_log(spark, folder))).write.parquet(quarantine)
     return spark.read.parquet(quarantine)
 
 
 def bad_message_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected messages per topic and reason, over both logs."""
-    rejected = ops.reject_bad_quotes(canonical_log(spark, folder), "canonical").unionByName(
-        ops.reject_bad_quotes(verbose_log(spark, folder), "verbose")
+    rejected = ops.reject_bad_quotes(spread_for_decoding(canonical_log(spark, folder)), "canonical").unionByName(
+        ops.reject_bad_quotes(spread_for_decoding(verbose_log(spark, folder)), "verbose")
     )
     return rejected.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
 def conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Raw text and parsed double of the four price fields of every canonical message."""
-    decoded = decode_messages(canonical_log(spark, folder), "canonical", keep=POSITIONS)
+    decoded = decode_messages(spread_for_decoding(canonical_log(spark, folder)), "canonical", keep=POSITIONS)
     return ops.conversion_audit(decoded)
 
 
@@ -193,7 +193,7 @@ def stored_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What a last-arrival upsert of the canonical log would do to the stored table."""
-    flagged = ops.split_good_and_bad(canonical_log(spark, folder), keep=POSITIONS)
+    flagged = ops.split_good_and_bad(spread_for_decoding(canonical_log(spark, folder)), keep=POSITIONS)
     return ops.merge_outcome_counts(flagged, stored_quotes(spark, folder))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotestream import operators as ops
 from quotestream.operators.decoding import decode_messages, with_typed_fields
 from quotestream.operators.encoding import quote_json
+from quotestream.operators.joins import spread_over_cores
 from quotestream.plans.common import WATCHLISTS, stored_quotes
 from quotestream.schema import QUOTE_COLUMNS
 from quotestream.sources.tables import read_table
@@ -76,7 +77,7 @@ def encode_verbose(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_trip_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per dialect: rows encoded, and rows that decode and type back to the same quote."""
-    quotes = stored_quotes(spark, folder)
+    quotes = spread_over_cores(stored_quotes(spark, folder), "symbol", "last_trade_date_time")
     source = [F.col(c).alias("_src_" + c) for c in QUOTE_COLUMNS]
     results = []
     for dialect in ("canonical", "verbose"):

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.operators.joins import broadcast_if_small
+from quotestream.operators.joins import broadcast_if_small, spread_over_cores
 from quotestream.schema import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
@@ -114,3 +114,12 @@ def messages_since(messages: DataFrame, positions: DataFrame, max_broadcast_rows
     )
     kept = joined.where(F.col("_p_next").isNull() | (F.col("offset") >= F.col("_p_next")))
     return kept.select(*messages.columns)
+
+
+def spread_for_decoding(messages: DataFrame) -> DataFrame:
+    """Spread a batch log over every core before CPU-heavy decoding (see :func:`spread_over_cores`).
+
+    Rows are hash-partitioned on their unique position, which is deterministic and so
+    safe to recompute after a lost executor.
+    """
+    return spread_over_cores(messages, "topic", "partition", "offset")
