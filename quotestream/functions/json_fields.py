@@ -83,14 +83,20 @@ def json_object_fields(text: Column, keys: Iterable[str]) -> dict[str, Column]:
     return {key: scalar_field(parsed, text, key) for key in keys}
 
 
-def json_array_fields(text: Column, keys: Iterable[str]) -> Column:
+def json_array(text: Column, keys: Iterable[str]) -> Column:
     """``array<struct<keys>>`` when ``text`` is one strict JSON array of objects, else null.
 
-    An element that is not an object makes the whole array null, like any other
-    malformed document.
+    Values are not yet guarded: use :func:`guarded_elements`.
     """
     keys = list(keys)
     parsed = F.from_json(_wrapped(text), f"w array<{_struct_ddl(keys)}>", STRICT_JSON).getField("w")
+    # An element that is not an object makes the whole array null, like any other malformed document.
+    return F.when(~F.exists(parsed, lambda e: e.isNull()), parsed)
+
+
+def guarded_elements(parsed: Column, text: Column, keys: Iterable[str]) -> Column:
+    """The elements of a :func:`json_array` with non-scalar values nulled (see :func:`scalar_field`)."""
+    keys = list(keys)
     elements = F.try_parse_json(text).cast("array<variant>")
 
     def guard(element: Column, index: Column) -> Column:
@@ -105,11 +111,15 @@ def json_array_fields(text: Column, keys: Iterable[str]) -> Column:
                 .otherwise(value)
                 .alias(key)
             )
-        return F.when(element.isNotNull(), F.struct(*out))
+        return F.struct(*out)
 
-    return F.when(
-        F.exists(parsed, lambda e: e.isNull()), F.lit(None).cast(f"array<{_struct_ddl(keys)}>")
-    ).otherwise(F.transform(parsed, guard))
+    return F.transform(parsed, guard)
+
+
+def json_array_fields(text: Column, keys: Iterable[str]) -> Column:
+    """``array<struct<keys>>`` of guarded text when ``text`` is one strict JSON array of objects, else null."""
+    keys = list(keys)
+    return guarded_elements(json_array(text, keys), text, keys)
 
 
 def json_string_content(text: Column) -> Column:

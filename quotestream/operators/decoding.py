@@ -28,7 +28,7 @@ from quotestream.functions import (
     utf8_text,
     version_micros,
 )
-from quotestream.functions.json_fields import json_object, scalar_field
+from quotestream.functions.json_fields import guarded_elements, json_array, json_object, scalar_field
 from quotestream.schema import (
     CANONICAL_TO_FEED,
     CANONICAL_TO_VERBOSE,
@@ -211,19 +211,26 @@ def conversion_audit(decoded: DataFrame, keep: Sequence[str] = ("topic", "partit
     return decoded.select(*[F.col(c) for c in keep], F.inline(entries))
 
 
+def feed_body_text(body: Column) -> Column:
+    """The JSON part of a feed response body: every LF removed, then the first three characters dropped."""
+    return F.substr(F.regexp_replace(body, "\n", ""), F.lit(4))
+
+
 def feed_quotes(body: Column) -> Column:
-    """The quotes of a feed response body as ``array<struct<t, lt_dts, …>>``, or null if malformed.
+    """The quotes of a feed response body as ``array<struct<t, lt_dts, …>>``, or null if malformed."""
+    return json_array_fields(feed_body_text(body), FEED_KEYS)
 
-    Every LF is removed and the first three characters (the feed's guard prefix) are
-    dropped; the rest must be a strict JSON array of objects.
-    """
-    rest = F.substr(F.regexp_replace(body, "\n", ""), F.lit(4))
-    return json_array_fields(rest, FEED_KEYS)
+
+def _parsed_responses(responses: DataFrame, keep: Sequence[str]) -> DataFrame:
+    # Parse each body once, in a generator step that later expressions cannot re-expand.
+    texts = responses.select(*keep, feed_body_text(F.col("body")).alias("_text"))
+    return texts.select(*keep, "_text", F.explode(F.array(json_array(F.col("_text"), FEED_KEYS))).alias("_arr"))
 
 
 def response_errors(responses: DataFrame) -> DataFrame:
     """Responses that yield no quote, with ``reason`` 'empty' (an empty array) or 'not_json'."""
-    sized = responses.select("response_id", "status", F.size(feed_quotes(F.col("body"))).alias("_n"))
+    parsed = _parsed_responses(responses, ("response_id", "status"))
+    sized = parsed.select("response_id", "status", F.size("_arr").alias("_n"))
     failed = sized.where(F.col("_n").isNull() | (F.col("_n") <= 0))
     reason = F.when(F.col("_n") == 0, F.lit("empty")).otherwise(F.lit("not_json"))
     return failed.select("response_id", "status", reason.alias("reason"))
@@ -237,7 +244,9 @@ def unpack_responses(responses: DataFrame, first_only: bool = False) -> DataFram
     empty, gives one row with null ``quote_index`` and fields. With ``first_only`` each
     response gives at most its first quote.
     """
-    base = responses.select("response_id", feed_quotes(F.col("body")).alias("_quotes"))
+    parsed = _parsed_responses(responses, ("response_id",))
+    quotes = guarded_elements(F.col("_arr"), F.col("_text"), FEED_KEYS)
+    base = parsed.select("response_id", quotes.alias("_quotes"))
     if first_only:
         first = F.get(F.col("_quotes"), 0)
         return base.select(

@@ -193,8 +193,7 @@ def stored_key_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What a last-arrival upsert of the canonical log would do to the stored table."""
-    flagged = ops.split_good_and_bad(spread_for_decoding(canonical_log(spark, folder)), keep=POSITIONS)
-    return ops.merge_outcome_counts(flagged, stored_quotes(spark, folder))
+    return ops.merge_outcome_counts(typed_log(spark, folder), stored_quotes(spark, folder), canonical_log(spark, folder))
 
 
 # Reference SQL (DuckDB, over the tables registered as views under their names) for the
