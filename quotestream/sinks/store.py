@@ -177,12 +177,17 @@ class QuoteStore:
         """
         winners = first_arrival(quotes, order).withColumn(TRADE_DATE, utc_date(F.col("last_trade_date_time")))
         winners = winners.persist()
+        new = None
         try:
             stored = self._read_days(winners.select(TRADE_DATE).distinct()).select(*KEY, TRADE_DATE)
-            new = winners.join(stored, [*KEY, TRADE_DATE], "left_anti")
+            # The new keys are read twice by the clustered write (boundary sample, then
+            # the write itself), so they are kept rather than joined twice.
+            new = winners.join(stored, [*KEY, TRADE_DATE], "left_anti").persist()
             self._write(new, overwrite=False)
         finally:
             winners.unpersist()
+            if new is not None:
+                new.unpersist()
 
     def upsert(self, quotes: DataFrame, order: Sequence[str] = POSITION, tie: str = "last") -> None:
         """Replace stored rows by the batch's quotes; the stored row counts as the earliest arrival.
