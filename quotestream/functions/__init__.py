@@ -12,7 +12,7 @@ from quotestream.functions.rules import (
     parse_trade_time,
     utf8_text,
 )
-from quotestream.functions.encoding import decimal_text, trade_time_text, utc_date, version_micros
+from quotestream.functions.encoding import decimal_text, symbol_bucket, trade_time_text, utc_date, version_micros
 
 __all__ = [
     "json_array_fields",
@@ -24,6 +24,7 @@ __all__ = [
     "parse_trade_time",
     "utf8_text",
     "decimal_text",
+    "symbol_bucket",
     "trade_time_text",
     "utc_date",
     "version_micros",

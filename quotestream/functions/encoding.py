@@ -22,6 +22,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(_utc_day(ts))
 
 
+def symbol_bucket(symbol: Column, buckets: int) -> Column:
+    """A stable hash bucket of a symbol in ``[0, buckets)``."""
+    return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
+
+
 def trade_time_text(ts: Column) -> Column:
     """An instant as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC (sub-second parts are dropped)."""
     seconds = F.unix_seconds(ts)

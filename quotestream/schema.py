@@ -69,7 +69,11 @@ MESSAGE_SCHEMA = T.StructType(
 # Wire format of a trade time: whole seconds, UTC, with a literal Z.
 TRADE_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 
-# The partition column of the stored table: the UTC calendar day of the trade time.
+# The partition columns of the stored table: the UTC calendar day of the trade time, and
+# a hash bucket of the symbol (so an upsert rewrites a day's affected buckets, not the day).
 TRADE_DATE = "trade_date"
+SYMBOL_BUCKET = "symbol_bucket"
+SYMBOL_BUCKETS = 16
+PARTITION_COLUMNS = (TRADE_DATE, SYMBOL_BUCKET)
 
 DIALECTS = ("canonical", "verbose")

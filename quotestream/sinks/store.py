@@ -1,10 +1,12 @@
 """The stored quote table and its write policies.
 
-The table is a Parquet catalog table with the eight quote columns plus ``trade_date``,
-the UTC day of the trade time, as its partition column. The day follows from the key,
-so every copy of a key lands in the same partition: a write only ever touches the
-partitions of the days its batch carries, and readers that filter on trade time prune
-the rest. Files are clustered by symbol and newest trade time first.
+The table is a Parquet catalog table with the eight quote columns plus two partition
+columns: ``trade_date``, the UTC day of the trade time, and ``symbol_bucket``, a hash
+bucket of the symbol. Both follow from the key, so every copy of a key lands in the
+same partition: a write only ever touches the (day, bucket) partitions its batch
+carries, and readers that filter on trade time or symbol prune the rest. Within a
+partition, files are clustered by symbol and newest trade time first, so Parquet
+row-group statistics let a symbol filter skip most of a partition.
 
 Two write policies keep one row per (symbol, trade time):
 
@@ -13,8 +15,9 @@ Two write policies keep one row per (symbol, trade time):
   nothing.
 * :meth:`QuoteStore.upsert` replaces a key's row: by its last arrival (``tie='last'``),
   or column by column with the byte-order rule (``tie='column_max'``). The new content
-  of the affected days is staged first, then those day partitions are overwritten;
-  other days are untouched.
+  of the affected (day, bucket) partitions is staged first, then those partitions are
+  overwritten; all others are untouched. (On a table format with ``MERGE INTO`` the
+  same winners would be merged row by row instead.)
 """
 
 from __future__ import annotations
@@ -25,9 +28,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.functions import utc_date
+from quotestream.functions import symbol_bucket, utc_date
 from quotestream.operators.arrival import column_max, first_arrival, last_arrival, with_arrival_rank
-from quotestream.schema import KEY, POSITION, QUOTE_COLUMNS, QUOTE_SCHEMA, TRADE_DATE
+from quotestream.operators.joins import broadcast_if_small
+from quotestream.schema import (
+    KEY,
+    PARTITION_COLUMNS,
+    POSITION,
+    QUOTE_COLUMNS,
+    QUOTE_SCHEMA,
+    SYMBOL_BUCKET,
+    SYMBOL_BUCKETS,
+    TRADE_DATE,
+)
 from quotestream.session import remove_own_folder, run_folder
 
 # SQL words a namespace or table may not be named, whatever their case.
@@ -42,8 +55,8 @@ RESERVED_WORDS = frozenset(
     """.split()
 )
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-# Most distinct trade days a batch may list for static partition pruning.
-_MAX_PRUNED_DAYS = 10_000
+# Most distinct values (days, symbols, partitions) a batch may list as literal filters.
+_MAX_LISTED = 10_000
 
 
 def check_identifier(name: str, what: str) -> str:
@@ -75,8 +88,8 @@ def ensure_table(spark: SparkSession, namespace: str, table: str, namespace_loca
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{location}")
     columns = ", ".join(f"`{c}` {t}" for c, t in required_columns())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `{TRADE_DATE}` DATE) "
-        f"USING parquet PARTITIONED BY (`{TRADE_DATE}`)"
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `{TRADE_DATE}` DATE, `{SYMBOL_BUCKET}` INT) "
+        f"USING parquet PARTITIONED BY (`{TRADE_DATE}`, `{SYMBOL_BUCKET}`)"
     )
     present = {f.name: f.dataType.simpleString().upper() for f in spark.table(name).schema.fields}
     rows = [(c, present[c]) for c, _ in required_columns() if c in present]
@@ -108,13 +121,27 @@ def reconcile_table(spark: SparkSession, namespace: str, table: str, on_mismatch
     return missing
 
 
+def with_partition_columns(quotes: DataFrame) -> DataFrame:
+    """Add the store's partition columns, both derived from the key."""
+    return quotes.withColumn(TRADE_DATE, utc_date(F.col("last_trade_date_time"))).withColumn(
+        SYMBOL_BUCKET, symbol_bucket(F.col("symbol"), SYMBOL_BUCKETS)
+    )
+
+
 def _clustered(frame: DataFrame) -> DataFrame:
-    # Range partitioning on (day, symbol, newest first) gives each task a contiguous slice
-    # of the table's order: few files per day, and a heavy symbol still spreads over tasks.
-    order = [F.col(TRADE_DATE), F.col("symbol"), F.col("last_trade_date_time").desc()]
+    # Range partitioning on (day, bucket, symbol, newest first) gives each task a
+    # contiguous slice of the table's order: few files per partition, and a heavy symbol
+    # still spreads over tasks.
+    order = [F.col(TRADE_DATE), F.col(SYMBOL_BUCKET), F.col("symbol"), F.col("last_trade_date_time").desc()]
     return frame.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def _listed(values: DataFrame) -> list | None:
+    """The values of a one-column frame, or None when there are more than :data:`_MAX_LISTED`."""
+    rows = values.limit(_MAX_LISTED + 1).collect()
+    return None if len(rows) > _MAX_LISTED else [r[0] for r in rows]
+
+
 class QuoteStore:
     """Handle on a stored quote table ``namespace.table``."""
 
@@ -142,18 +169,30 @@ class QuoteStore:
         """The eight stored columns."""
         return self.spark.table(self.name).select(*QUOTE_COLUMNS)
 
-    def _read_days(self, days: DataFrame) -> DataFrame:
-        # Read through the batch's own session: inside a streaming foreachBatch that is
-        # a session of its own, sharing this table's catalog.
-        stored = days.sparkSession.table(self.name).select(*QUOTE_COLUMNS, TRADE_DATE)
-        listed = [r[0] for r in days.limit(_MAX_PRUNED_DAYS + 1).collect()]
-        if len(listed) <= _MAX_PRUNED_DAYS:
-            # A literal list of days becomes a partition filter: only those days are read.
-            return stored.where(F.col(TRADE_DATE).isin(listed))
+    def _stored_for(self, batch: DataFrame, by_symbol: bool) -> DataFrame:
+        """Stored rows that may share a key with ``batch`` (which carries the partition columns).
+
+        Literal lists of the batch's days and buckets become partition filters, so only
+        those partitions are read; with ``by_symbol`` the batch's symbols are pushed to
+        the Parquet scan as well, where the symbol-clustered files let it skip row groups.
+        Reads go through the batch's own session: inside a streaming ``foreachBatch``
+        that is a session of its own, sharing this table's catalog.
+        """
+        stored = batch.sparkSession.table(self.name).select(*QUOTE_COLUMNS, *PARTITION_COLUMNS)
+        days = _listed(batch.select(TRADE_DATE).distinct())
+        if days is not None:
+            stored = stored.where(F.col(TRADE_DATE).isin(days))
+        buckets = _listed(batch.select(SYMBOL_BUCKET).distinct())
+        if buckets is not None:
+            stored = stored.where(F.col(SYMBOL_BUCKET).isin(buckets))
+        if by_symbol:
+            symbols = _listed(batch.select("symbol").distinct())
+            if symbols is not None:
+                stored = stored.where(F.col("symbol").isin(symbols))
         return stored
 
     def _write(self, quotes: DataFrame, overwrite: bool) -> None:
-        rows = _clustered(quotes.select(*QUOTE_COLUMNS, TRADE_DATE))
+        rows = _clustered(quotes.select(*QUOTE_COLUMNS, *PARTITION_COLUMNS))
         spark = rows.sparkSession
         if not overwrite:
             rows.write.insertInto(self.name)
@@ -168,21 +207,20 @@ class QuoteStore:
 
     def append(self, quotes: DataFrame) -> None:
         """Append quotes as they are (no key check): for loading a table known to hold none of their keys."""
-        self._write(quotes.withColumn(TRADE_DATE, utc_date(F.col("last_trade_date_time"))), overwrite=False)
+        self._write(with_partition_columns(quotes), overwrite=False)
 
     def insert_new(self, quotes: DataFrame, order: Sequence[str] = POSITION) -> None:
         """Store each key's first arrival by ``order``, only for keys not already stored.
 
         Stored rows are never rewritten, and running the same batch again adds nothing.
         """
-        winners = first_arrival(quotes, order).withColumn(TRADE_DATE, utc_date(F.col("last_trade_date_time")))
-        winners = winners.persist()
+        winners = with_partition_columns(first_arrival(quotes, order)).persist()
         new = None
         try:
-            stored = self._read_days(winners.select(TRADE_DATE).distinct()).select(*KEY, TRADE_DATE)
+            stored = self._stored_for(winners, by_symbol=True).select(*KEY, *PARTITION_COLUMNS)
             # The new keys are read twice by the clustered write (boundary sample, then
             # the write itself), so they are kept rather than joined twice.
-            new = winners.join(stored, [*KEY, TRADE_DATE], "left_anti").persist()
+            new = winners.join(stored, [*KEY, *PARTITION_COLUMNS], "left_anti").persist()
             self._write(new, overwrite=False)
         finally:
             winners.unpersist()
@@ -194,16 +232,21 @@ class QuoteStore:
 
         ``tie='last'``: each key present in the batch takes its last arrival as a whole
         row. ``tie='column_max'``: each value column is chosen over the stored row and all
-        of the batch's rows by the byte-order rule. Only the trade days in the batch are
-        rewritten.
+        of the batch's rows by the byte-order rule. Only the (day, bucket) partitions
+        holding the batch's keys are rewritten.
         """
         if tie not in ("last", "column_max"):
             raise ValueError(f"tie must be 'last' or 'column_max', not {tie!r}")
-        batch = quotes.withColumn(TRADE_DATE, utc_date(F.col("last_trade_date_time"))).persist()
+        batch = with_partition_columns(quotes).persist()
         spark = quotes.sparkSession
         staging = run_folder(spark, f"staging-{self.table}")
         try:
-            stored = self._read_days(batch.select(TRADE_DATE).distinct())
+            # Whole partitions are rewritten, so every stored row of an affected (day,
+            # bucket) partition is read; the listed days and buckets prune the scan and
+            # the semi join drops partitions that only the cross product of the lists names.
+            affected = batch.select(*PARTITION_COLUMNS).distinct()
+            stored = self._stored_for(batch, by_symbol=False)
+            stored = stored.join(broadcast_if_small(affected), list(PARTITION_COLUMNS), "left_semi")
             if tie == "last":
                 types = dict(batch.dtypes)
                 old = stored.select(
@@ -213,7 +256,7 @@ class QuoteStore:
                 merged = last_arrival(old.unionByName(new), ("_src", *order))
             else:
                 merged = column_max(stored.select(*QUOTE_COLUMNS).unionByName(batch.select(*QUOTE_COLUMNS)))
-            merged = merged.select(*QUOTE_COLUMNS).withColumn(TRADE_DATE, utc_date(F.col("last_trade_date_time")))
+            merged = with_partition_columns(merged.select(*QUOTE_COLUMNS))
             # The table cannot be overwritten by a plan that reads it, so the new content
             # of the affected days is written to a staging folder first.
             merged.write.parquet(staging)

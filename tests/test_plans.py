@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotestream.plans import common, loads, messages, stored
 from quotestream.session import run_folder
+from quotestream.sinks.store import with_partition_columns
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -58,15 +59,17 @@ def test_top_n_limits_each_task_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_store_reads_only_the_batch_days(spark, small_dir):
+def test_store_reads_only_the_batch_partitions(spark, small_dir):
     store = common.seeded_store(spark, small_dir, run_folder(spark, "test-prune"))
     batch = common.typed_log(spark, small_dir).where(F.col("last_trade_date_time") < F.lit("2026-03-04").cast("timestamp"))
-    days = batch.select(F.date_from_unix_date(F.floor(F.unix_seconds("last_trade_date_time") / 86400).cast("int")).alias("trade_date")).distinct()
+    batch = with_partition_columns(batch)
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
-        plan = store._read_days(days)._jdf.queryExecution().executedPlan().toString()
+        plan = store._stored_for(batch, by_symbol=True)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "PartitionFilters: [" in plan and "trade_date#" in plan and " IN (" in plan
-    listed = store._read_days(days).select("trade_date").distinct().count()
-    assert listed == days.count() and listed < store.read().select("last_trade_date_time").count()
+    assert "PartitionFilters: [" in plan and "trade_date#" in plan and "symbol_bucket#" in plan
+    assert "In(symbol, [" in plan
+    read = store._stored_for(batch, by_symbol=False)
+    assert read.select("trade_date").distinct().count() == batch.select("trade_date").distinct().count()
+    assert read.count() < store.read().count()
