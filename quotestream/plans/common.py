@@ -46,10 +46,14 @@ def typed_log(
     return type_quotes(decode_messages(spread_for_decoding(log), dialect, keep=keep))
 
 
-def seeded_store(spark: SparkSession, folder: str, run: str, table: str = "stock_quotes") -> QuoteStore:
+def seeded_store(
+    spark: SparkSession, folder: str, run: str, table: str = "stock_quotes", symbol_buckets: int = 1
+) -> QuoteStore:
     """A new stored table in ``run`` holding the folder's stored quotes, as an earlier ingest left them."""
     namespace = unique_name("quotes")
-    store = QuoteStore.open(spark, namespace, table, namespace_location=f"{run}/{namespace}.db")
+    store = QuoteStore.open(
+        spark, namespace, table, namespace_location=f"{run}/{namespace}.db", symbol_buckets=symbol_buckets
+    )
     store.append(stored_quotes(spark, folder))
     return store
 

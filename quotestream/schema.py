@@ -73,7 +73,8 @@ TRADE_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 # a hash bucket of the symbol (so an upsert rewrites a day's affected buckets, not the day).
 TRADE_DATE = "trade_date"
 SYMBOL_BUCKET = "symbol_bucket"
-SYMBOL_BUCKETS = 16
 PARTITION_COLUMNS = (TRADE_DATE, SYMBOL_BUCKET)
+# Table property holding a table's number of symbol buckets, fixed when it is created.
+BUCKETS_PROPERTY = "quotestream.symbol_buckets"
 
 DIALECTS = ("canonical", "verbose")

@@ -37,8 +37,8 @@ from quotestream.schema import (
     POSITION,
     QUOTE_COLUMNS,
     QUOTE_SCHEMA,
+    BUCKETS_PROPERTY,
     SYMBOL_BUCKET,
-    SYMBOL_BUCKETS,
     TRADE_DATE,
 )
 from quotestream.session import remove_own_folder, run_folder
@@ -77,19 +77,33 @@ def _qualified(namespace: str, table: str) -> str:
     return f"`{check_identifier(namespace, 'namespace')}`.`{check_identifier(table, 'table')}`"
 
 
-def ensure_table(spark: SparkSession, namespace: str, table: str, namespace_location: str | None = None) -> DataFrame:
+def ensure_table(
+    spark: SparkSession,
+    namespace: str,
+    table: str,
+    namespace_location: str | None = None,
+    symbol_buckets: int = 1,
+) -> DataFrame:
     """Create the namespace and the quote table if missing; an existing table keeps its rows.
 
     Returns one row per required column of the resulting table (``column_name``,
     ``data_type``). Invalid or reserved names fail with an error naming them.
+
+    ``symbol_buckets`` splits each trade day into that many partitions by symbol hash;
+    it is fixed when the table is created. One bucket suits small tables; for large
+    ones choose it so that a (day, bucket) partition holds a few GB, since an upsert
+    rewrites whole partitions and every partition costs a directory to list.
     """
+    if not isinstance(symbol_buckets, int) or symbol_buckets < 1:
+        raise ValueError(f"symbol_buckets must be a positive integer, not {symbol_buckets!r}")
     name = _qualified(namespace, table)
     location = f" LOCATION '{namespace_location}'" if namespace_location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`{location}")
     columns = ", ".join(f"`{c}` {t}" for c, t in required_columns())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, `{TRADE_DATE}` DATE, `{SYMBOL_BUCKET}` INT) "
-        f"USING parquet PARTITIONED BY (`{TRADE_DATE}`, `{SYMBOL_BUCKET}`)"
+        f"USING parquet PARTITIONED BY (`{TRADE_DATE}`, `{SYMBOL_BUCKET}`) "
+        f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{symbol_buckets}')"
     )
     present = {f.name: f.dataType.simpleString().upper() for f in spark.table(name).schema.fields}
     rows = [(c, present[c]) for c, _ in required_columns() if c in present]
@@ -121,10 +135,10 @@ def reconcile_table(spark: SparkSession, namespace: str, table: str, on_mismatch
     return missing
 
 
-def with_partition_columns(quotes: DataFrame) -> DataFrame:
+def with_partition_columns(quotes: DataFrame, buckets: int = 1) -> DataFrame:
     """Add the store's partition columns, both derived from the key."""
     return quotes.withColumn(TRADE_DATE, utc_date(F.col("last_trade_date_time"))).withColumn(
-        SYMBOL_BUCKET, symbol_bucket(F.col("symbol"), SYMBOL_BUCKETS)
+        SYMBOL_BUCKET, symbol_bucket(F.col("symbol"), buckets)
     )
 
 
@@ -150,6 +164,8 @@ class QuoteStore:
         self.namespace = namespace
         self.table = table
         self.name = _qualified(namespace, table)
+        properties = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+        self.buckets = int(properties.get(BUCKETS_PROPERTY, "1"))
 
     @classmethod
     def open(
@@ -159,9 +175,10 @@ class QuoteStore:
         table: str,
         namespace_location: str | None = None,
         on_mismatch: str = "raise",
+        symbol_buckets: int = 1,
     ) -> "QuoteStore":
         """Ensure the table exists and has the required columns, then return a handle on it."""
-        ensure_table(spark, namespace, table, namespace_location)
+        ensure_table(spark, namespace, table, namespace_location, symbol_buckets)
         reconcile_table(spark, namespace, table, on_mismatch)
         return cls(spark, namespace, table)
 
@@ -207,14 +224,14 @@ class QuoteStore:
 
     def append(self, quotes: DataFrame) -> None:
         """Append quotes as they are (no key check): for loading a table known to hold none of their keys."""
-        self._write(with_partition_columns(quotes), overwrite=False)
+        self._write(with_partition_columns(quotes, self.buckets), overwrite=False)
 
     def insert_new(self, quotes: DataFrame, order: Sequence[str] = POSITION) -> None:
         """Store each key's first arrival by ``order``, only for keys not already stored.
 
         Stored rows are never rewritten, and running the same batch again adds nothing.
         """
-        winners = with_partition_columns(first_arrival(quotes, order)).persist()
+        winners = with_partition_columns(first_arrival(quotes, order), self.buckets).persist()
         new = None
         try:
             stored = self._stored_for(winners, by_symbol=True).select(*KEY, *PARTITION_COLUMNS)
@@ -237,7 +254,7 @@ class QuoteStore:
         """
         if tie not in ("last", "column_max"):
             raise ValueError(f"tie must be 'last' or 'column_max', not {tie!r}")
-        batch = with_partition_columns(quotes).persist()
+        batch = with_partition_columns(quotes, self.buckets).persist()
         spark = quotes.sparkSession
         staging = run_folder(spark, f"staging-{self.table}")
         try:
@@ -256,7 +273,7 @@ class QuoteStore:
                 merged = last_arrival(old.unionByName(new), ("_src", *order))
             else:
                 merged = column_max(stored.select(*QUOTE_COLUMNS).unionByName(batch.select(*QUOTE_COLUMNS)))
-            merged = with_partition_columns(merged.select(*QUOTE_COLUMNS))
+            merged = with_partition_columns(merged.select(*QUOTE_COLUMNS), self.buckets)
             # The table cannot be overwritten by a plan that reads it, so the new content
             # of the affected days is written to a staging folder first.
             merged.write.parquet(staging)

@@ -62,7 +62,7 @@ def test_top_n_limits_each_task_before_the_shuffle(spark, small_dir):
 def test_store_reads_only_the_batch_partitions(spark, small_dir):
     store = common.seeded_store(spark, small_dir, run_folder(spark, "test-prune"))
     batch = common.typed_log(spark, small_dir).where(F.col("last_trade_date_time") < F.lit("2026-03-04").cast("timestamp"))
-    batch = with_partition_columns(batch)
+    batch = with_partition_columns(batch, store.buckets)
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
         plan = store._stored_for(batch, by_symbol=True)._jdf.queryExecution().executedPlan().toString()

@@ -117,3 +117,26 @@ def test_reconcile_raises_by_default_and_rebuilds_on_request(spark, small_dir):
     quotes.write.saveAsTable(f"{namespace}.wide", format="parquet")
     spark.sql(f"ALTER TABLE {namespace}.wide ADD COLUMNS (extra STRING)")
     assert reconcile_table(spark, namespace, "wide") == []
+
+
+def test_bucketed_table_gives_the_same_results_and_rewrites_only_affected_buckets(spark, small_dir):
+    store = seeded_store(spark, small_dir, run_folder(spark, "test-buckets"), symbol_buckets=4)
+    assert store.buckets == 4
+    typed = typed_log(spark, small_dir)
+    store.insert_new(typed)
+    expected = H.insert_if_absent(H.stored_rows(spark, small_dir), H.good_messages(spark, small_dir))
+    assert H.table_tuples(store.read()) == expected
+    assert store.read().count() == spark.table(store.name).select("symbol_bucket").count()
+    assert {r[0] for r in spark.table(store.name).select("symbol_bucket").distinct().collect()} <= {0, 1, 2, 3}
+    one_symbol = typed.where(F.col("symbol") == "QZB")
+    before = _files(_table_dir(spark, store))
+    store.upsert(one_symbol, tie="last")
+    after = _files(_table_dir(spark, store))
+    bucket = spark.table(store.name).where("symbol = 'QZB'").select("symbol_bucket").first()[0]
+    others = [p for p in before if f"symbol_bucket={bucket}" not in p]
+    assert others and all(after.get(p) == before[p] for p in others)
+    good = H.good_messages(spark, small_dir)
+    expected_after = H.upsert_last(
+        [dict(zip(H.R.QUOTE_COLUMNS, t)) for t in expected], [g for g in good if g[1]["symbol"] == "QZB"]
+    )
+    assert H.table_tuples(store.read()) == expected_after
