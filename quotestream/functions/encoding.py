@@ -43,13 +43,20 @@ def trade_time_text(ts: Column) -> Column:
 def decimal_text(value: Column) -> Column:
     """Shortest text of a double that reads back to the same double, without an exponent.
 
-    Spark writes large and tiny doubles in scientific notation; those are re-rendered
-    through an exact decimal of the same digits.
+    Spark writes doubles below 1e-3 or from 1e7 up in scientific notation
+    (``1.5716641275305159E-165``); those digits are shifted into plain decimal form
+    with string operations, which is exact for every magnitude.
     """
     text = value.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(value.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", ""))
+    # Digits before the decimal point once the exponent is applied.
+    point = F.regexp_extract(text, pattern, 4).cast("int") + 1
+    length = F.length(digits)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= length, F.concat(digits, F.repeat(F.lit("0"), point - length), F.lit(".0")))
+        .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, length)))
     )
-    scientific = F.instr(text, "E") > 0
-    fits = (F.abs(value) < F.lit(1e19)) & (F.abs(value) >= F.lit(1e-18))
-    return F.when(scientific & fits, plain).otherwise(text)
+    return F.when(F.instr(text, "E") > 0, F.concat(sign, plain)).otherwise(text)

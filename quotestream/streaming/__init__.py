@@ -1,7 +1,7 @@
 """Structured Streaming jobs over message logs.
 
-No watermark is used anywhere: the reference behaviour accepts late quotes whatever
-their age, and a watermark would silently drop them. Deduplication therefore happens
+No watermark is used anywhere: late quotes are accepted whatever their age, and a
+watermark would silently drop them. Deduplication therefore happens
 against the stored table inside ``foreachBatch`` rather than in operator state, and
 the only operator state kept is that of small running aggregates.
 """

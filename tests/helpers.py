@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests import rules_reference as R
+from tests import plain_rules as R
 
 VALUES = R.QUOTE_COLUMNS[2:]
 

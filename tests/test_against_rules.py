@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotestream.operators.decoding import decode_messages, split_good_and_bad, unpack_responses
-from tests import rules_reference as R
+from tests import plain_rules as R
 
 
 @pytest.fixture(params=["small", "odd"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotestream import operators as ops
 from quotestream.plans import messages
-from tests import rules_reference as R
+from tests import plain_rules as R
 
 # Made-up deliveries of one key (and two others), as a duplicates case.
 DELIVERIES = [

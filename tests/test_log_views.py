@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotestream.plans import messages
 from tests import helpers as H
-from tests import rules_reference as R
+from tests import plain_rules as R
 
 
 @pytest.fixture(params=["small", "odd"])
