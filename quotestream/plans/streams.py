@@ -10,7 +10,7 @@ from quotestream.operators.decoding import decode_messages, type_quotes
 from quotestream.plans.common import CANONICAL_LOG, VERBOSE_LOG, canonical_log, new_run, seeded_store
 from quotestream.sinks.store import QuoteStore
 from quotestream.sources.messages import stream_messages
-from quotestream.streaming import ingest, ingest_available, preview_batches, run_until_stopped, running_aggregate
+from quotestream.streaming import ingest_available, preview_batches, run_until_stopped, running_aggregate
 
 # Seconds a bounded run may take before it is stopped and fails.
 RUN_TIMEOUT = 900.0
