@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotestream.operators.joins import broadcast_if_small
+from quotestream.partitioning import broadcast_if_small
 from quotestream.sources.messages import group_positions
 
 

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotestream.operators.joins import DEFAULT_BROADCAST_ROWS
+from quotestream.partitioning import DEFAULT_BROADCAST_ROWS
 from quotestream.session import shared_folder
 
 

@@ -1,4 +1,7 @@
-"""Join helpers that keep broadcasts behind a checked size."""
+"""Partitioning helpers: size-checked broadcasts and spreading small scans over every core.
+
+They depend on nothing else in the package, so sources, operators and sinks can all use them.
+"""
 
 from __future__ import annotations
 

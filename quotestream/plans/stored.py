@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotestream import operators as ops
 from quotestream.operators.decoding import decode_messages, with_typed_fields
 from quotestream.operators.encoding import quote_json
-from quotestream.operators.joins import spread_over_cores
+from quotestream.partitioning import spread_over_cores
 from quotestream.plans.common import WATCHLISTS, stored_quotes
 from quotestream.schema import QUOTE_COLUMNS
 from quotestream.sources.tables import read_table

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from quotestream.functions import symbol_bucket, utc_date
 from quotestream.operators.arrival import column_max, first_arrival, last_arrival, with_arrival_rank
-from quotestream.operators.joins import broadcast_if_small
+from quotestream.partitioning import broadcast_if_small
 from quotestream.schema import (
     KEY,
     PARTITION_COLUMNS,

@@ -13,13 +13,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.operators.joins import broadcast_if_small, spread_over_cores
+from quotestream.partitioning import broadcast_if_small, spread_over_cores
 from quotestream.schema import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-def _kafka_reader(reader, bootstrap_servers: str, topics: Iterable[str], starting: str | None):
+def _kafka_reader(
+    reader, bootstrap_servers: str, topics: Iterable[str], starting: str | None, max_offsets: int | None = None
+):
     reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -27,6 +29,8 @@ def _kafka_reader(reader, bootstrap_servers: str, topics: Iterable[str], startin
     )
     if starting is not None:
         reader = reader.option("startingOffsets", starting)
+    if max_offsets is not None:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets)
     return reader.load()
 
 
@@ -63,6 +67,7 @@ def stream_messages(
     bootstrap_servers: str | None = None,
     starting_offsets: str | None = None,
     file_pattern: str | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a message log as messages arrive.
 
@@ -71,9 +76,13 @@ def stream_messages(
     ``bootstrap_servers`` the topics come from Kafka (needs the Kafka connector); a
     stream with a checkpoint resumes from it, otherwise ``starting_offsets`` applies.
     ``source`` must be a folder; ``file_pattern`` restricts it to matching file names.
+    ``max_files_per_trigger`` (files) and ``max_offsets_per_trigger`` (Kafka messages)
+    bound each micro-batch, so a backlog is worked off in batches of a known size.
     """
     if bootstrap_servers is not None:
-        frame = _kafka_reader(spark.readStream, bootstrap_servers, topics or [], starting_offsets)
+        frame = _kafka_reader(
+            spark.readStream, bootstrap_servers, topics or [], starting_offsets, max_offsets_per_trigger
+        )
         return frame.select(*MESSAGE_COLUMNS)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger is not None:
