@@ -13,6 +13,8 @@ Packages:
 * :mod:`quotestream.sinks`     topic publishing and the stored quote table
 * :mod:`quotestream.streaming` Structured Streaming jobs
 * :mod:`quotestream.plans`     ready-made jobs over a folder of tables
+* :mod:`quotestream.partitioning` size-checked broadcasts, spreading small scans
+* :mod:`quotestream.session`   the shared working folder of a session
 """
 
 __version__ = "0.1.0"

@@ -6,7 +6,7 @@ against the stored table inside ``foreachBatch`` rather than in operator state,
 the only operator state kept is that of small running aggregates.
 """
 
-from quotestream.streaming.ingest import ingest, ingest_available, run_until_stopped
+from quotestream.streaming.ingestion import ingest, ingest_available, run_until_stopped
 from quotestream.streaming.running import running_aggregate
 from quotestream.streaming.preview import preview, preview_batches
 

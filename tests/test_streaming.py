@@ -11,7 +11,6 @@ from quotestream.plans.common import seeded_store
 from quotestream.session import run_folder
 from quotestream.sources.messages import stream_messages
 from quotestream.streaming import ingest, ingest_available
-from quotestream.streaming.ingest import stop_after_batches
 from tests import helpers as H
 
 
@@ -59,13 +58,22 @@ def test_two_micro_batches_equal_brute_force(spark, small_dir, policy):
 
 
 def test_restart_resumes_from_checkpoint(spark, small_dir):
+    import os
+    import shutil
+
     run = run_folder(spark, "test-restart")
     log = split_log(spark, small_dir, run)
+    # The odd-offset file arrives only after the first run has stopped.
+    later = f"{run}/later"
+    os.makedirs(later)
+    odd_file = [f for f in os.listdir(log) if "odd" in f][0]
+    shutil.move(os.path.join(log, odd_file), os.path.join(later, odd_file))
     store = seeded_store(spark, small_dir, run)
-    first = ingest(stream_messages(spark, log, max_files_per_trigger=1), store, f"{run}/checkpoint", interval="1 second")
-    stop_after_batches(first, 1, timeout=300)
+    first = ingest(stream_messages(spark, log, max_files_per_trigger=1), store, f"{run}/checkpoint", available_now=True)
+    first.awaitTermination(300)
     seen_first = sum(p["numInputRows"] for p in first.recentProgress)
     assert 0 < seen_first < 1000
+    shutil.move(os.path.join(later, odd_file), os.path.join(log, odd_file))
     second = ingest(stream_messages(spark, log, max_files_per_trigger=1), store, f"{run}/checkpoint", available_now=True)
     second.awaitTermination(300)
     resumed = [p for p in second.recentProgress if p["numInputRows"] > 0]
