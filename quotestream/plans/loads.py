@@ -22,7 +22,13 @@ from quotestream.schema import QUOTE_COLUMNS
 from quotestream.session import unique_name
 from quotestream.sinks.store import QuoteStore, ensure_table as create_quote_table
 from quotestream.sinks.topics import publish, publish_checked
-from quotestream.sources.messages import group_positions, messages_since, read_messages, spread_for_decoding
+from quotestream.sources.messages import (
+    group_positions,
+    messages_before,
+    messages_since,
+    read_messages,
+    spread_for_decoding,
+)
 from quotestream.sources.tables import read_table
 
 LOADER_GROUP = "quote-loader"
@@ -72,11 +78,14 @@ def _verbose_load(spark: SparkSession, folder: str, tie: str, job: str) -> DataF
     # load runs are left for the next one.
     ends = ops.end_offsets(log).collect()
     print("end offsets before loading: " + ", ".join(f"{r['topic']}/{r['partition']}={r['next_offset']}" for r in ends))
+    # One row per topic partition: the recorded bounds of this load.
+    bounds = spark.createDataFrame(ends, "topic string, partition int, next_offset bigint")
     counts = ops.message_count(log).collect()
     print("messages per topic: " + ", ".join(f"{r['topic']}={r['n']}" for r in counts))
     store = seeded_store(spark, folder, run)
     positions = group_positions(read_table(spark, folder, CONSUMER_OFFSETS), LOADER_GROUP)
-    flagged = split_good_and_bad(spread_for_decoding(messages_since(log, positions)), "verbose", keep=POSITIONS).persist()
+    batch = messages_before(messages_since(log, positions), bounds)
+    flagged = split_good_and_bad(spread_for_decoding(batch), "verbose", keep=POSITIONS).persist()
     try:
         bad = flagged.where(F.col("reason").isNotNull()).select(*POSITIONS, "reason", "raw")
         bad.write.parquet(f"{run}/rejected")

@@ -2,6 +2,7 @@
 
 from quotestream.sources.messages import (
     group_positions,
+    messages_before,
     messages_since,
     read_messages,
     stream_messages,
@@ -10,6 +11,7 @@ from quotestream.sources.tables import read_table, read_quotes
 
 __all__ = [
     "group_positions",
+    "messages_before",
     "messages_since",
     "read_messages",
     "stream_messages",

@@ -125,6 +125,22 @@ def messages_since(messages: DataFrame, positions: DataFrame, max_broadcast_rows
     return kept.select(*messages.columns)
 
 
+def messages_before(messages: DataFrame, ends: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Messages below the recorded end offset (``topic, partition, next_offset``) of their partition.
+
+    Fixing the end offsets before a load keeps messages published while it runs for the
+    next load; partitions without a recorded end offset contribute nothing.
+    """
+    bounds = ends.select(
+        F.col("topic").alias("_e_topic"), F.col("partition").alias("_e_partition"), F.col("next_offset").alias("_e_next")
+    )
+    bounds = broadcast_if_small(bounds, max_broadcast_rows)
+    joined = messages.join(
+        bounds, (messages["topic"] == bounds["_e_topic"]) & (messages["partition"] == bounds["_e_partition"])
+    )
+    return joined.where(F.col("offset") < F.col("_e_next")).select(*messages.columns)
+
+
 def spread_for_decoding(messages: DataFrame) -> DataFrame:
     """Spread a batch log over every core before CPU-heavy decoding (see :func:`spread_over_cores`).
 

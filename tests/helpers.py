@@ -70,12 +70,14 @@ def upsert_column_max(stored, good):
     result = []
     for key, rows in candidates.items():
         out = {"symbol": key[0], "last_trade_date_time": key[1]}
+        # Null values are skipped, as SQL min and max skip them.
         for c in R.PRICES:
-            values = [r[c] for r in rows]
-            out[c] = min(values) if any(v < 0 for v in values) else max(values)
-        sizes = [r["last_trade_size"] for r in rows]
+            values = [r[c] for r in rows if r[c] is not None]
+            out[c] = None if not values else (min(values) if any(v < 0 for v in values) else max(values))
+        sizes = [r["last_trade_size"] for r in rows if r["last_trade_size"] is not None]
         negative = [v for v in sizes if v < 0]
-        out["last_trade_size"] = max(negative) if negative else max(sizes)
-        out["stock_index"] = max((r["stock_index"] for r in rows), key=lambda s: s.encode("utf-8"))
+        out["last_trade_size"] = max(negative) if negative else (max(sizes) if sizes else None)
+        indexes = [r["stock_index"] for r in rows if r["stock_index"] is not None]
+        out["stock_index"] = max(indexes, key=lambda s: s.encode("utf-8")) if indexes else None
         result.append(as_tuple(out))
     return sorted(result, key=repr)

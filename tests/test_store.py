@@ -140,3 +140,32 @@ def test_bucketed_table_gives_the_same_results_and_rewrites_only_affected_bucket
         [dict(zip(H.R.QUOTE_COLUMNS, t)) for t in expected], [g for g in good if g[1]["symbol"] == "QZB"]
     )
     assert H.table_tuples(store.read()) == expected_after
+
+
+def _loader_positions(spark, folder):
+    latest = {}
+    for r in spark.read.parquet(f"{folder}/consumer_offsets.parquet").collect():
+        if r.group_id != "quote-loader":
+            continue
+        key = (r.topic, r.partition)
+        rank = (r.committed_at, r.next_offset)
+        if key not in latest or rank > latest[key][0]:
+            latest[key] = (rank, r.next_offset)
+    return {k: v[1] for k, v in latest.items()}
+
+
+@pytest.mark.parametrize("tie", ["last", "column_max"])
+def test_verbose_load_matches_brute_force(spark, folder, tie):
+    positions = _loader_positions(spark, folder)
+    good = [
+        g for g in H.good_messages(spark, folder, "verbose_messages", "verbose")
+        if g[2].offset >= positions.get((g[2].topic, g[2].partition), -1)
+    ]
+    stored = H.stored_rows(spark, folder)
+    if tie == "last":
+        expected = H.upsert_last(stored, good)
+        got = loads.verbose_load_job(spark, folder)
+    else:
+        expected = H.upsert_column_max(stored, good)
+        got = loads.verbose_load_column_max_job(spark, folder)
+    assert H.table_tuples(got) == expected
