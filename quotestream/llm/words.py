@@ -6,11 +6,14 @@ the bytes finds and hashes all words of a chunk without a Python object for any
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -128,3 +131,25 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
             yield np.unique(runs[a : b - size + 1])
         else:
             yield shingles(words.hashes[a:b], b - a) if b > a else runs[:0]
+
+
+def scan_texts(
+    documents: DataFrame, annotate: Callable[[pa.Array], list[pa.Array]], fields: str, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """One row per document: the ``carry`` columns in a struct ``document``, and ``fields`` from its text.
+
+    ``annotate`` gets a batch of whole texts and returns one array per field. Columns travel
+    inside the struct, so their names never clash with those of the results.
+    """
+    names = [part.split()[0] for part in fields.split(", ")]
+    source = documents.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("document"), F.col("text").cast("string"))
+    document = source.schema["document"].dataType
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                results = annotate(batch.column("text"))
+                yield pa.RecordBatch.from_arrays([batch.column("document"), *results], ["document", *names])
+
+    schema = T.StructType([T.StructField("document", document), *T.StructType.fromDDL(fields).fields])
+    return source.mapInArrow(scan, schema)
