@@ -93,6 +93,20 @@ def words_taken(turns: Column) -> Column:
     return F.aggregate(turns, F.lit(0).cast("long"), lambda total, turn: total + turn["taken"])
 
 
+def mixture(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """The rows of ``documents`` as often as the mix takes them, sorted by virtual finish time.
+
+    A copy that the mix cuts is included whole if at least half of it is taken. ``doc_id`` must
+    be unique; rows without one take no part in the mix and come once, at the end.
+    """
+    named = documents.where("doc_id is not null")
+    turns = mix_sources(named, weights, max_repeats).select(F.col("doc_id").alias("served_id"), F.filter("turns", lambda t: t["taken"] * 2 >= F.col("size"))["finish_time"].alias("times"))
+    served = named.select(F.struct("*").alias("document")).join(saved(turns.where("size(times) > 0"), "turns"), F.col("document.doc_id") == F.col("served_id"))
+    copies = served.select("document", F.explode("times").alias("time"))
+    rest = documents.where("doc_id is null").select(F.struct("*").alias("document"), F.lit(float("inf")).alias("time"))
+    return copies.union(rest).repartitionByRange("time").sortWithinPartitions("time").select("document.*")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document, with its source's size and target."""
     mixed = mix_sources(read_table(spark, folder, "documents"))

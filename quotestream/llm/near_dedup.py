@@ -208,6 +208,19 @@ def _untested(crowded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct()
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each near-duplicate group: that of the smallest ``doc_id``.
+
+    Of rows that repeat an id one stays. Rows without an id, and blank texts, all stay.
+    """
+    groups = saved(near_duplicates(documents, shingle_words, percent).where("doc_id is not null"), "groups")
+    left = documents.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+    repeated = saved(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return left
+    return left.join(repeated, "doc_id", "left_anti").union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: three-word shingles, similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, percent=85)

@@ -69,10 +69,10 @@ def encode_texts(texts: pa.Array, definition: str) -> Iterator[tuple[np.ndarray,
         yield np.insert(ids, bounds[1:], END_OF_TEXT), np.diff(bounds) + 1
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer_file: str) -> None:
+def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, keep_order: bool = False) -> None:
     """Encode ``documents (doc_id, text)`` into token blocks under ``path``, in ascending order of ``doc_id``.
 
-    A null text has no tokens but the end of text. Rows without an id come first; rows that
+    With ``keep_order`` nothing is sorted: each task writes its rows in the order they come. A null text has no tokens but the end of text. Rows without an id come first; rows that
     repeat an id follow each other.
     """
     shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
@@ -101,7 +101,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str) -> N
         if waiting:
             yield block()
 
-    ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    if not keep_order:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(blocks, _BLOCKS).write.parquet(path)
 
 
