@@ -8,12 +8,15 @@ similarity of their sets reaches a threshold; a group is everything reachable ov
 2. Each set gets a SetSketch: registers that hold minima of exponential hashes on an
    exponentially spaced scale, truncated to 16 bits. Registers are mergeable by maximum, and
    agree between similar sets.
-3. Bands of registers are bucket keys. In a first pass every member of a bucket is paired with
-   the bucket's smallest document only. After grouping, a second pass pairs the members that
-   are still outside their bucket's main group with the rest of the bucket, so no candidate
-   is left untested while a large group never turns into all its pairs.
+3. Bands of registers are bucket keys. Every member of a bucket is paired with the bucket's
+   smallest document only, so a large bucket does not turn into all its pairs.
 4. The joint likelihood of the two sketches and set sizes drops hopeless pairs. The others are
    confirmed on their full sets.
+5. Likely pairs also form families: documents that resemble each other, whether linked or not.
+   Members outside the main group of their family are compared with the whole family, in
+   blocks whose set intersections are one matrix product. So no link is lost between documents
+   that were only paired with a third one. Pairs that share a bucket but no family are tested
+   one by one; they are few, as only borderline estimates end up there.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream.llm.graph import components
@@ -32,6 +35,7 @@ from quotestream.llm.words import SPACED, hash_words, mix, shingle_sets, text_ch
 
 BANDS, BAND_REGISTERS = 32, 4
 REGISTERS = BANDS * BAND_REGISTERS
+BLOCK_DOCUMENTS = 512
 _SCALE, _RATE, _LAST = 1.001, 20.0, 2**16 - 1
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -127,14 +131,20 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(fits).select("a", "b", "ra", "rb", "na", "nb").mapInArrow(keep, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``pairs`` whose full shingle sets reach the threshold."""
-
+def _shingle_sets(documents: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, members`` (the sorted shingle hashes) of all documents in ``pairs``."""
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [found.tobytes() for _, found in _sets(batch, shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "members"])
 
+    ids = pairs.select("a").union(pairs.select("b")).distinct()
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(ids, F.col("doc_id") == F.col("a"), "left_semi")
+    return saved(texts.mapInArrow(members, "doc_id long, members binary"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` whose full shingle sets reach the threshold."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -144,17 +154,87 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, shingle_words: int, perce
                 linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    ids = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(ids, F.col("doc_id") == F.col("a"), "left_semi")
-    sets = saved(texts.mapInArrow(members, "doc_id long, members binary"), "shingle-sets")
     for x in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(x), F.col("members").alias(f"s{x}")), x)
-    return pairs.select("a", "b", "sa", "sb").mapInArrow(check, "a long, b long")
+    return saved(pairs.select("a", "b", "sa", "sb").mapInArrow(check, "a long, b long"), "links")
+
+
+def linked_in_block(some: list[np.ndarray], others: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs of sorted sets, one of ``some`` and one of ``others``, that reach the threshold."""
+    sizes = [np.array([len(own) for own in side]) for side in (some, others)]
+    shared = np.intersect1d(np.concatenate(some), np.concatenate(others))
+    total = np.zeros((len(some), len(others)), np.float32)
+    for first in range(0, len(shared), 4096):
+        part, sides = shared[first : first + 4096], []
+        for side in (some, others):
+            matrix = np.zeros((len(side), len(part)), np.float32)
+            for i, own in enumerate(side):
+                own = own[np.searchsorted(own, part[0]) : np.searchsorted(own, part[-1], "right")]
+                at = np.searchsorted(part, own)
+                matrix[i, at[part[at] == own]] = 1
+            sides.append(matrix)
+        total += sides[0] @ sides[1].T
+    return np.nonzero(100 * total >= percent * (sizes[0][:, None] + sizes[1] - total))
+
+
+def _links_in_families(groups: DataFrame, families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links from members outside the main group of their family to other groups of the family, one for each group and block."""
+    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
+        groups.select(F.col("node").alias("doc_id"), F.col("component").alias("found")), "doc_id", "left").select(
+        "doc_id", "family", F.coalesce("found", "doc_id").alias("component"))
+    sizes = members.groupBy("family", "component").count()
+    main = sizes.groupBy("family").agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("size"), F.count("*").alias("groups"))
+    members = saved(members.join(main.where("groups > 1"), "family"), "families")
+    outside = members.where("component <> main").groupBy("family").agg(F.count("*").alias("outside"))
+    members = members.join(outside, "family")
+
+    def block(count: str) -> Column:
+        return F.ceil(F.col(count) / BLOCK_DOCUMENTS).cast("int")
+
+    def its_block(count: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), block(count)).cast("int")
+
+    def every_block(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), block(count) - 1))
+
+    rows = members.where("component <> main").select("family", its_block("outside").alias("row"), every_block("size").alias("column"), "doc_id", "component", F.lit(True).alias("is_row"))
+    columns = members.select("family", every_block("outside").alias("row"), its_block("size").alias("column"), "doc_id", "component", F.lit(False).alias("is_row"))
+    tiles = rows.union(columns).join(sets, "doc_id").groupBy("family", "row", "column").agg(
+        F.collect_list(F.struct("is_row", "doc_id", "component", "members")).alias("documents"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.column("documents"):
+                parts = tile.values
+                is_row, ids, component = (parts.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+                found = [np.frombuffer(own.as_py(), np.uint64) for own in parts.field(3)]
+                r, c = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+                if len(r) and len(c):
+                    i, j = linked_in_block([found[x] for x in r], [found[x] for x in c], percent)
+                    links = np.stack([ids[r[i]], component[c[j]]])[:, component[r[i]] != component[c[j]]]
+                    links = np.unique(links, axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
+
+    return saved(tiles.select("documents").mapInArrow(compare, "a long, b long"), "links")
+
 
+def _apart(crowded: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket but no family, as neither resembles the bucket's smallest document enough.
 
-def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    likely = saved(_likely(pairs, sketches, percent), "candidates")
-    return saved(_confirmed(likely, documents, shingle_words, percent), "links")
+    One bit of every register decides inside the join whether two sketches can be similar at all.
+    """
+    apart = (1 - percent / 100) / 2
+    most_bits = REGISTERS * apart + 5 * (REGISTERS * apart * (1 - apart)) ** 0.5
+    grouped = crowded.where("n > 2").join(families, F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", "lowest", "n_shingles", "bits_1", "bits_2", F.coalesce("component", "doc_id").alias("family"))
+    main = grouped.where("doc_id = lowest").select("bucket", F.col("family").alias("main"))
+    outside = grouped.join(main, "bucket").where("family <> main and doc_id <> lowest").drop("lowest", "main")
+    outside = outside.select(*[F.col(c).alias(f"o_{c}") for c in outside.columns])
+    differing = F.bit_count(F.col("bits_1").bitwiseXOR(F.col("o_bits_1"))) + F.bit_count(F.col("bits_2").bitwiseXOR(F.col("o_bits_2")))
+    possible = (F.col("bucket") == F.col("o_bucket")) & (F.col("family") != F.col("o_family")) & (differing <= most_bits)
+    fits = F.least("n_shingles", "o_n_shingles") * 100 >= F.greatest("n_shingles", "o_n_shingles") * percent
+    return grouped.where("doc_id <> lowest").join(outside, possible & fits).select(
+        F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -177,10 +257,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
     crowded = saved(entries.join(shared, "bucket"), "buckets")
     pairs = crowded.where("doc_id > lowest").select(F.col("lowest").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _links(pairs, chosen, documents, shingle_words, percent)
-    groups = components(links)
-    more = _links(_untested(crowded, groups, percent), chosen, documents, shingle_words, percent)
-    groups = components(links.union(more))
+    likely = saved(_likely(pairs, chosen, percent), "candidates")
+    sets = _shingle_sets(documents, likely, shingle_words)
+    links = _confirmed(likely, sets, percent)
+    families = components(likely)
+    inside = _links_in_families(components(links), families, sets, percent)
+    rest = saved(_likely(_apart(crowded, families, percent), chosen, percent), "candidates")
+    rest = _confirmed(rest, _shingle_sets(documents, rest, shingle_words), percent)
+    groups = components(links.union(inside).union(rest))
 
     representative = sketches.join(classes, "fingerprint", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).alias("first"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
