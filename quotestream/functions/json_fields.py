@@ -6,11 +6,12 @@ text, and JSON null, a missing key, an object, an array or a boolean give null.
 Anything that is not one well-formed document of the expected shape yields null for
 every field.
 
-Spark's ``from_json`` does the parsing. Two details make it strict:
+Spark's ``from_json`` does the parsing. Three details make it strict and exact:
 
-* The document is wrapped as the value of an outer object before parsing, so trailing
-  text after the document, a top-level string where an object is expected, or a
-  truncated document all make the whole record malformed.
+* The document is parsed as the first of two array elements. The second holds a hash of the
+  document, which the document cannot contain itself. Only if exactly these two come back is
+  it one whole document; trailing text, extra brackets and truncated documents all fail.
+* Bare numbers are put in quotes before parsing, so their text stays as written.
 * ``from_json`` renders a non-string token as its JSON text when the target field is a
   string. A value that looks like an object, an array or a boolean is therefore checked
   once more through a VARIANT parse of the document; this second parse only runs for
@@ -24,7 +25,7 @@ filter condition re-evaluates the parse for every field it mentions.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,16 +57,33 @@ def _is_string_token(element, key: str) -> Column:
     return kind.isNull() | (kind == F.lit("STRING"))
 
 
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit('{"w":'), text, F.lit("}"))
+# A bare JSON number, and in group 1 all that is before it since the last one, strings included.
+_BARE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*[,}\]]))"
+)
+
+
+def _single(text: Column, kind: str, seal: tuple[str, str], sealed: Callable[[Column], Column]) -> Column:
+    """``text`` parsed as ``kind`` when it is one whole JSON document, else null.
+
+    ``seal`` is the text around the hash in the element that follows the document, and
+    ``sealed`` reads the hash back from it.
+    """
+    digest = F.hex(F.xxhash64(text))
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    both = F.concat(F.lit("["), quoted, F.lit("," + seal[0] + '"'), digest, F.lit('"' + seal[1] + "]"))
+    parsed = F.from_json(both, f"array<{kind}>", STRICT_JSON)
+    return F.when((F.size(parsed) == 2) & (sealed(F.get(parsed, F.lit(1))) == digest), F.get(parsed, F.lit(0)))
 
 
 def json_object(text: Column, keys: Iterable[str]) -> Column:
-    """``struct<keys>`` of the fields' JSON text when ``text`` is one strict JSON object, else null fields.
+    """``struct<keys>`` of the fields' JSON text when ``text`` is one strict JSON object, else null.
 
     Values are not yet guarded: use :func:`scalar_field` on each field.
     """
-    return F.from_json(_wrapped(text), f"w {_struct_ddl(keys)}", STRICT_JSON).getField("w")
+    keys = list(keys)
+    return _single(text, _struct_ddl(keys), (f'{{"{keys[0]}":', "}"), lambda last: last.getField(keys[0]))
 
 
 def scalar_field(parsed: Column, text: Column, key: str) -> Column:
@@ -89,7 +107,8 @@ def json_array(text: Column, keys: Iterable[str]) -> Column:
     Values are not yet guarded: use :func:`guarded_elements`.
     """
     keys = list(keys)
-    parsed = F.from_json(_wrapped(text), f"w array<{_struct_ddl(keys)}>", STRICT_JSON).getField("w")
+    seal = (f'[{{"{keys[0]}":', "}]")
+    parsed = _single(text, f"array<{_struct_ddl(keys)}>", seal, lambda last: F.get(last, F.lit(0)).getField(keys[0]))
     # An element that is not an object makes the whole array null, like any other malformed document.
     return F.when(~F.exists(parsed, lambda e: e.isNull()), parsed)
 
@@ -124,5 +143,5 @@ def json_array_fields(text: Column, keys: Iterable[str]) -> Column:
 
 def json_string_content(text: Column) -> Column:
     """Unescaped content of ``text`` when it is exactly one JSON string literal, else null."""
-    content = F.from_json(_wrapped(text), "w string", STRICT_JSON).getField("w")
+    content = _single(text, "string", ("", ""), lambda last: last)
     return F.when(text.rlike(r'^[ \t\r\n]*"'), content)

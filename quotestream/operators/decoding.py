@@ -52,9 +52,9 @@ def _dialect_keys(dialect: str) -> dict[str, str]:
     raise ValueError(f"unknown message dialect {dialect!r}; expected 'canonical' or 'verbose'")
 
 
-def message_text(value: Column, dialect: str = "canonical") -> Column:
+def message_text(value: Column, dialect: str = "canonical", charset: str = "UTF-8") -> Column:
     """The JSON object text inside a message value (null when the verbose wrapper is missing)."""
-    text = utf8_text(value)
+    text = utf8_text(value) if charset.upper() == "UTF-8" else F.decode(value, charset)
     return json_string_content(text) if dialect == "verbose" else text
 
 
@@ -62,10 +62,12 @@ def decode_messages(
     messages: DataFrame,
     dialect: str = "canonical",
     keep: Sequence[str] = MESSAGE_PASSTHROUGH,
+    charset: str = "UTF-8",
 ) -> DataFrame:
     """Decode message values into the eight canonical fields as text.
 
-    Values are read as UTF-8 with invalid sequences replaced. A value that is not one
+    Values are read as UTF-8 with invalid sequences replaced, or in another ``charset``
+    that Spark knows; an unknown one fails with an error that names it. A value that is not one
     strict JSON document of the dialect's shape gives eight nulls; otherwise each field
     is its string content or number text, and null when missing, JSON null or not a
     scalar. No cleaning happens here. The message key is dropped; ``keep`` names the
@@ -77,7 +79,7 @@ def decode_messages(
     """
     names = _dialect_keys(dialect)
     carried = [F.col(c) for c in keep]
-    texts = messages.select(*carried, message_text(F.col("value"), dialect).alias("_text"))
+    texts = messages.select(*carried, message_text(F.col("value"), dialect, charset).alias("_text"))
     parsed = texts.select(
         *carried, "_text", F.explode(F.array(json_object(F.col("_text"), names.values()))).alias("_json")
     )

@@ -12,18 +12,23 @@ from quotestream.sinks.store import QuoteStore
 from quotestream.sources.messages import stream_messages
 from quotestream.streaming import ingest_available, preview_batches, run_until_stopped, running_aggregate
 
-# Seconds a bounded run may take before it is stopped and fails.
+# Seconds the bounded run may take before it is stopped and fails; other jobs run to their end.
 RUN_TIMEOUT = 900.0
+# Files in one micro-batch, so a backlog is worked off in batches of a known size.
+FILES_PER_BATCH = 200
 
 
-def _canonical_stream(spark: SparkSession, folder: str, topics=None, max_files: int | None = None) -> DataFrame:
-    return stream_messages(
-        spark, folder, topics, max_files_per_trigger=max_files, file_pattern=f"{CANONICAL_LOG}.parquet"
-    )
+def _log_pattern(folder: str, table: str) -> str:
+    """A path pattern that a stream can read whether the table is one file or a folder of part files."""
+    return f"{folder.rstrip('/')}/{table}.parque[t]"
+
+
+def _canonical_stream(spark: SparkSession, folder: str, topics=None, max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    return stream_messages(spark, _log_pattern(folder, CANONICAL_LOG), topics, max_files_per_trigger=max_files)
 
 
 def _both_streams(spark: SparkSession, folder: str) -> DataFrame:
-    verbose = stream_messages(spark, folder, file_pattern=f"{VERBOSE_LOG}.parquet")
+    verbose = stream_messages(spark, _log_pattern(folder, VERBOSE_LOG), max_files_per_trigger=FILES_PER_BATCH)
     return _canonical_stream(spark, folder).unionByName(verbose)
 
 
@@ -38,7 +43,7 @@ def stream_scan(spark: SparkSession, folder: str, topics=("quotes_nasdaq", "quot
         .trigger(availableNow=True)
         .start()
     )
-    run_until_stopped(query, RUN_TIMEOUT)
+    run_until_stopped(query)
     return spark.read.parquet(f"{run}/messages")
 
 
@@ -56,7 +61,6 @@ def stream_ingest(spark: SparkSession, folder: str, policy: str, job: str) -> Da
         f"{run}/checkpoint",
         policy=policy,
         quarantine=f"{run}/quarantine",
-        timeout=RUN_TIMEOUT,
         preview_rows=5,
     )
     _report(store)
@@ -89,7 +93,7 @@ def replay_ingest_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     store = seeded_store(spark, folder, run)
     typed = type_quotes(decode_messages(canonical_log(spark, folder), "canonical", keep=("topic", "partition", "offset")))
     store.insert_new(typed)
-    ingest_available(_canonical_stream(spark, folder), store, f"{run}/checkpoint-replay", timeout=RUN_TIMEOUT)
+    ingest_available(_canonical_stream(spark, folder), store, f"{run}/checkpoint-replay")
     return store.read()
 
 
@@ -104,14 +108,14 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
         .trigger(availableNow=True)
         .start()
     )
-    run_until_stopped(query, RUN_TIMEOUT)
+    run_until_stopped(query)
     return spark.read.parquet(f"{run}/quarantine")
 
 
 def _running(spark: SparkSession, aggregated: DataFrame, job: str) -> DataFrame:
     run = new_run(spark, job)
     query = running_aggregate(aggregated, f"{run}/result", f"{run}/checkpoint", available_now=True)
-    run_until_stopped(query, RUN_TIMEOUT)
+    run_until_stopped(query)
     return spark.read.parquet(f"{run}/result")
 
 
@@ -138,5 +142,5 @@ def preview_stream(spark: SparkSession, folder: str, rows: int = 10) -> DataFram
     """Print the first records of each micro-batch of the canonical stream; return what was shown."""
     run = new_run(spark, "preview")
     query = preview_batches(_canonical_stream(spark, folder), f"{run}/preview", f"{run}/checkpoint", rows)
-    run_until_stopped(query, RUN_TIMEOUT)
+    run_until_stopped(query)
     return spark.read.parquet(f"{run}/preview")

@@ -275,9 +275,10 @@ class QuoteStore:
                 merged = column_max(stored.select(*QUOTE_COLUMNS).unionByName(batch.select(*QUOTE_COLUMNS)))
             merged = with_partition_columns(merged.select(*QUOTE_COLUMNS), self.buckets)
             # The table cannot be overwritten by a plan that reads it, so the new content
-            # of the affected days is written to a staging folder first.
+            # of the affected days is written to a staging folder first. If the overwrite
+            # fails midway, that folder may hold the only copy of some rows, so it stays.
             merged.write.parquet(staging)
             self._write(spark.read.parquet(staging), overwrite=True)
+            remove_own_folder(spark, staging)
         finally:
             batch.unpersist()
-            remove_own_folder(spark, staging)

@@ -74,14 +74,15 @@ def stream_messages(
     On files, each new Parquet file is read once; the query's checkpoint records which
     files were consumed, so a restart neither skips nor repeats messages. With
     ``bootstrap_servers`` the topics come from Kafka (needs the Kafka connector); a
-    stream with a checkpoint resumes from it, otherwise ``starting_offsets`` applies.
+    stream with a checkpoint resumes from it, otherwise ``starting_offsets`` applies, by
+    default the earliest.
     ``source`` must be a folder; ``file_pattern`` restricts it to matching file names.
     ``max_files_per_trigger`` (files) and ``max_offsets_per_trigger`` (Kafka messages)
     bound each micro-batch, so a backlog is worked off in batches of a known size.
     """
     if bootstrap_servers is not None:
         frame = _kafka_reader(
-            spark.readStream, bootstrap_servers, topics or [], starting_offsets, max_offsets_per_trigger
+            spark.readStream, bootstrap_servers, topics or [], starting_offsets or "earliest", max_offsets_per_trigger
         )
         return frame.select(*MESSAGE_COLUMNS)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
