@@ -9,7 +9,9 @@ similarity of their sets reaches a threshold; a group is everything reachable ov
    exponentially spaced scale, truncated to 16 bits. Registers are mergeable by maximum, and
    agree between similar sets.
 3. Bands of registers are bucket keys. Every member of a bucket is paired with the bucket's
-   smallest document only, so a large bucket does not turn into all its pairs.
+   smallest document only, so a large bucket does not turn into all its pairs. Of a document's
+   pairs the one with the smallest partner comes first, and the others only if they still lead
+   out of its family.
 4. The joint likelihood of the two sketches and set sizes drops hopeless pairs. The others are
    confirmed on their full sets.
 5. Likely pairs also form families: documents that resemble each other, whether linked or not.
@@ -218,6 +220,13 @@ def _links_in_families(groups: DataFrame, families: DataFrame, sets: DataFrame,
     return saved(tiles.select("documents").mapInArrow(compare, "a long, b long"), "links")
 
 
+def _between(pairs: DataFrame, families: DataFrame) -> DataFrame:
+    """``pairs`` whose documents are not yet in one family; inside a family other pairs add nothing."""
+    for x in ("a", "b"):
+        pairs = pairs.join(families.select(F.col("node").alias(x), F.col("component").alias(f"f{x}")), x, "left")
+    return pairs.where(F.coalesce("fa", "a") != F.coalesce("fb", "b")).select("a", "b")
+
+
 def _apart(crowded: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket but no family, as neither resembles the bucket's smallest document enough.
 
@@ -257,7 +266,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
     crowded = saved(entries.join(shared, "bucket"), "buckets")
     pairs = crowded.where("doc_id > lowest").select(F.col("lowest").alias("a"), F.col("doc_id").alias("b")).distinct()
-    likely = saved(_likely(pairs, chosen, percent), "candidates")
+    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    likely = saved(_likely(first, chosen, percent), "candidates")
+    families = components(likely)
+    likely = likely.union(saved(_likely(_between(pairs, families), chosen, percent), "candidates"))
     sets = _shingle_sets(documents, likely, shingle_words)
     links = _confirmed(likely, sets, percent)
     families = components(likely)
