@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.llm.storage import read_table
+from quotestream.llm.storage import read_table, saved
 from quotestream.session import run_folder
 
 SEGMENT_BYTES, CHUNK_BYTES = 64 << 10, 8 << 10
@@ -93,7 +93,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     html = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("payload"), F.sha2(html, 256).alias("digest"))
     first = pages.where(F.length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    pages = pages.join(first.where("n > 1").drop("n"), "digest", "left").withColumn("record_id", F.expr("uuid()"))
+    # Written first, so that Spark knows the size when it chooses the join: a small table spares shuffling the pages.
+    pages = pages.join(saved(first.where("n > 1").drop("n"), "repeated-payloads"), "digest", "left").withColumn("record_id", F.expr("uuid()"))
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     pages = pages.select("page_id", "record_id", "url", date.alias("date"), "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("first"), "payload")
 
