@@ -284,26 +284,6 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _untested(crowded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that the first pass neither compared nor put into one group.
-
-    One side of each pair is outside the group of the bucket's smallest document. One bit of
-    every register decides inside the join whether two sketches can be similar at all.
-    """
-    apart = (1 - percent / 100) / 2
-    most_bits = REGISTERS * apart + 5 * (REGISTERS * apart * (1 - apart)) ** 0.5
-    grouped = crowded.where("n > 2").join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", "lowest", "n_shingles", "bits_1", "bits_2", F.coalesce("component", "doc_id").alias("component"))
-    main = grouped.where("doc_id = lowest").select("bucket", F.col("component").alias("main"))
-    outside = grouped.join(main, "bucket").where("component <> main and doc_id <> lowest").drop("lowest", "main")
-    outside = outside.select("bucket", *[F.col(c).alias(f"o_{c}") for c in outside.columns if c != "bucket"])
-    differing = F.bit_count(F.col("bits_1").bitwiseXOR(F.col("o_bits_1"))) + F.bit_count(F.col("bits_2").bitwiseXOR(F.col("o_bits_2")))
-    possible = (F.col("bucket") == F.col("o_bucket")) & (F.col("component") != F.col("o_component")) & (differing <= most_bits)
-    fits = F.least("n_shingles", "o_n_shingles") * 100 >= F.greatest("n_shingles", "o_n_shingles") * percent
-    return grouped.where("doc_id <> lowest").join(outside.withColumnRenamed("bucket", "o_bucket"), possible & fits).select(
-        F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct()
-
-
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: that of the smallest ``doc_id``.
 

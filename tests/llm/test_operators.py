@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotestream.llm import decontamination, language_id, mixing, near_dedup, passages, token_counts, token_files, url_filter, vector_search, warc
+from quotestream.llm.graph import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, document string, size long"
 VOCABULARY = [a + b + c for a in "bdfgklm" for b in "aeiou" for c in "nrst"]
@@ -58,6 +59,19 @@ def test_one_row_of_each_group_stays(spark, documents):
     assert left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
+def test_components(spark):
+    rng = np.random.default_rng(3)
+    pairs = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 230)] + rng.integers(300, 400, (60, 2)).tolist()
+    lowest = {node: node for pair in pairs for node in pair if pair[0] != pair[1]}
+    for _ in pairs:
+        for a, b in pairs:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    found = components(spark.createDataFrame([(int(a), int(b)) for a, b in pairs], "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(lowest.items())
+    assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
 def test_sketches_merge():
     a, b = (np.random.default_rng(i).integers(0, 2**63, 400).astype(np.uint64) for i in (1, 2))
     merged = np.maximum(near_dedup.set_sketch(a), near_dedup.set_sketch(b))
