@@ -17,8 +17,8 @@ similarity of their sets reaches a threshold; a group is everything reachable ov
 5. Likely pairs also form families: documents that resemble each other, whether linked or not.
    Members outside the main group of their family are compared with the whole family, in
    blocks whose set intersections are one matrix product. So no link is lost between documents
-   that were only paired with a third one. Pairs that share a bucket but no family are tested
-   one by one; they are few, as only borderline estimates end up there.
+   that were only paired with a third one. Before that, families that meet in a bucket are
+   joined if sketches of their members agree enough; this too is done in blocks.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ _FACTORS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32)
 _BAND_SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
-_SKETCHES = "doc_id long, n_shingles long, fingerprint binary, registers binary, bits_1 long, bits_2 long, bands array<long>"
+_SKETCHES = "doc_id long, n_shingles long, fingerprint binary, registers binary, bands array<long>"
 
 
 def set_sketch(members: np.ndarray) -> np.ndarray:
@@ -99,24 +99,28 @@ def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, registers, bits, bands = [], [], [], [], []
+            sizes, prints, registers, bands = [], [], [], []
             for _, members in _sets(batch, shingle_words):
                 row = set_sketch(members) if len(members) else None
                 sizes.append(len(members))
                 prints.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
                 registers.append(None if row is None else row.tobytes())
-                bits.append((None, None) if row is None else np.packbits(row & 1).view(np.int64).tolist())
                 bands.append(None if row is None else band_keys(row))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(registers, pa.binary()),
-                       *(pa.array([pair[i] for pair in bits], pa.int64()) for i in (0, 1)), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "fingerprint", "registers", "bits_1", "bits_2", "bands"])
+                       pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "fingerprint", "registers", "bands"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, _SKETCHES)
 
 
+def _least_similarity(percent: int) -> float:
+    """Five standard errors of a sketch's estimate below the threshold."""
+    return percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``pairs (a, b)`` whose estimated similarity is within five standard errors of the threshold."""
-    least = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+    least = _least_similarity(percent)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,16 +183,15 @@ def linked_in_block(some: list[np.ndarray], others: list[np.ndarray], percent: i
     return np.nonzero(100 * total >= percent * (sizes[0][:, None] + sizes[1] - total))
 
 
-def _links_in_families(groups: DataFrame, families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links from members outside the main group of their family to other groups of the family, one for each group and block."""
-    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
-        groups.select(F.col("node").alias("doc_id"), F.col("component").alias("found")), "doc_id", "left").select(
-        "doc_id", "family", F.coalesce("found", "doc_id").alias("component"))
+def _tiles(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """``documents``: blocks that together hold every pair of a family's members outside its main component with all its members.
+
+    ``members`` are ``doc_id, family, component``, and ``contents`` adds ``content`` to each ``doc_id``.
+    """
     sizes = members.groupBy("family", "component").count()
-    main = sizes.groupBy("family").agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("size"), F.count("*").alias("groups"))
-    members = saved(members.join(main.where("groups > 1"), "family"), "families")
-    outside = members.where("component <> main").groupBy("family").agg(F.count("*").alias("outside"))
-    members = members.join(outside, "family")
+    main = sizes.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.max("count").alias("inside"))
+    main = main.where("size > inside").withColumn("outside", F.col("size") - F.col("inside"))
+    members = saved(members.join(main, "family"), "families")
 
     def block(count: str) -> Column:
         return F.ceil(F.col(count) / BLOCK_DOCUMENTS).cast("int")
@@ -201,23 +204,35 @@ def _links_in_families(groups: DataFrame, families: DataFrame, sets: DataFrame,
 
     rows = members.where("component <> main").select("family", its_block("outside").alias("row"), every_block("size").alias("column"), "doc_id", "component", F.lit(True).alias("is_row"))
     columns = members.select("family", every_block("outside").alias("row"), its_block("size").alias("column"), "doc_id", "component", F.lit(False).alias("is_row"))
-    tiles = rows.union(columns).join(sets, "doc_id").groupBy("family", "row", "column").agg(
-        F.collect_list(F.struct("is_row", "doc_id", "component", "members")).alias("documents"))
+    return rows.union(columns).join(contents, "doc_id").groupBy("family", "row", "column").agg(
+        F.collect_list(F.struct("is_row", "doc_id", "component", "content")).alias("documents")).select("documents")
+
+
+def _tile_sides(batch: pa.RecordBatch) -> Iterator[tuple[tuple[np.ndarray, np.ndarray, list[bytes]], ...]]:
+    """Ids, components and contents of the rows and of the columns of each tile."""
+    for tile in batch.column("documents"):
+        is_row, ids, component = (tile.values.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+        contents = tile.values.field(3).to_pylist()
+        sides = [np.flatnonzero(is_row), np.flatnonzero(~is_row)]
+        if all(map(len, sides)):
+            yield tuple((ids[side], component[side], [contents[i] for i in side]) for side in sides)
+
+
+def _links_in_families(groups: DataFrame, families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links from members outside the main group of their family to other groups of the family, one for each group and block."""
+    members = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")).join(
+        groups.select(F.col("node").alias("doc_id"), F.col("component").alias("found")), "doc_id", "left").select(
+        "doc_id", "family", F.coalesce("found", "doc_id").alias("component"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tile in batch.column("documents"):
-                parts = tile.values
-                is_row, ids, component = (parts.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-                found = [np.frombuffer(own.as_py(), np.uint64) for own in parts.field(3)]
-                r, c = np.flatnonzero(is_row), np.flatnonzero(~is_row)
-                if len(r) and len(c):
-                    i, j = linked_in_block([found[x] for x in r], [found[x] for x in c], percent)
-                    links = np.stack([ids[r[i]], component[c[j]]])[:, component[r[i]] != component[c[j]]]
-                    links = np.unique(links, axis=1)
-                    yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
+            for (ids, own, some), (_, other, others) in _tile_sides(batch):
+                i, j = linked_in_block(*([np.frombuffer(found, np.uint64) for found in side] for side in (some, others)), percent)
+                links = np.unique(np.stack([ids[i], other[j]])[:, own[i] != other[j]], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
-    return saved(tiles.select("documents").mapInArrow(compare, "a long, b long"), "links")
+    tiles = _tiles(members, sets.withColumnRenamed("members", "content"))
+    return saved(tiles.mapInArrow(compare, "a long, b long"), "links")
 
 
 def _between(pairs: DataFrame, families: DataFrame) -> DataFrame:
@@ -227,23 +242,31 @@ def _between(pairs: DataFrame, families: DataFrame) -> DataFrame:
     return pairs.where(F.coalesce("fa", "a") != F.coalesce("fb", "b")).select("a", "b")
 
 
-def _apart(crowded: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket but no family, as neither resembles the bucket's smallest document enough.
+def _likely_in_buckets(crowded: DataFrame, families: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs that share a bucket but no family, as neither resembles the bucket's smallest document enough.
 
-    One bit of every register decides inside the join whether two sketches can be similar at all.
+    Of a document's likely partners in one family and block the one with most equal registers stands for all.
     """
-    apart = (1 - percent / 100) / 2
-    most_bits = REGISTERS * apart + 5 * (REGISTERS * apart * (1 - apart)) ** 0.5
-    grouped = crowded.where("n > 2").join(families, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", "lowest", "n_shingles", "bits_1", "bits_2", F.coalesce("component", "doc_id").alias("family"))
-    main = grouped.where("doc_id = lowest").select("bucket", F.col("family").alias("main"))
-    outside = grouped.join(main, "bucket").where("family <> main and doc_id <> lowest").drop("lowest", "main")
-    outside = outside.select(*[F.col(c).alias(f"o_{c}") for c in outside.columns])
-    differing = F.bit_count(F.col("bits_1").bitwiseXOR(F.col("o_bits_1"))) + F.bit_count(F.col("bits_2").bitwiseXOR(F.col("o_bits_2")))
-    possible = (F.col("bucket") == F.col("o_bucket")) & (F.col("family") != F.col("o_family")) & (differing <= most_bits)
-    fits = F.least("n_shingles", "o_n_shingles") * 100 >= F.greatest("n_shingles", "o_n_shingles") * percent
-    return grouped.where("doc_id <> lowest").join(outside, possible & fits).select(
-        F.least("doc_id", "o_doc_id").alias("a"), F.greatest("doc_id", "o_doc_id").alias("b")).distinct()
+    least = _least_similarity(percent) * REGISTERS
+    members = crowded.where("n > 2").join(families, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.col("bucket").alias("family"), F.coalesce("component", "doc_id").alias("component"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = []
+            for (ids, own, some), (other_ids, other, others) in _tile_sides(batch):
+                registers = np.frombuffer(b"".join(others), np.uint16).reshape(-1, REGISTERS)
+                for a, family, row in zip(ids, own, some, strict=True):
+                    equal = (registers == np.frombuffer(row, np.uint16)).sum(axis=1)
+                    near = np.flatnonzero((equal >= least) & (other != family))
+                    near = near[np.argsort(-equal[near], kind="stable")]
+                    best = near[np.unique(other[near], return_index=True)[1]]
+                    pairs += [(min(a, b), max(a, b)) for b in other_ids[best]]
+            a, b = zip(*pairs, strict=True) if pairs else ([], [])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    tiles = _tiles(members, sketches.select("doc_id", F.col("registers").alias("content")))
+    return tiles.mapInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -261,7 +284,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     classes = saved(filled.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "classes")
     chosen = filled.join(classes, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
     chosen = saved(chosen.drop("fingerprint"), "representatives")
-    entries = chosen.select("doc_id", "n_shingles", "bits_1", "bits_2", F.explode("bands").alias("bucket"))
+    entries = chosen.select("doc_id", F.explode("bands").alias("bucket"))
 
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
     crowded = saved(entries.join(shared, "bucket"), "buckets")
@@ -270,13 +293,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     likely = saved(_likely(first, chosen, percent), "candidates")
     families = components(likely)
     likely = likely.union(saved(_likely(_between(pairs, families), chosen, percent), "candidates"))
+    families = components(likely)
+    likely = likely.union(saved(_likely_in_buckets(crowded, families, chosen, percent), "candidates"))
     sets = _shingle_sets(documents, likely, shingle_words)
     links = _confirmed(likely, sets, percent)
     families = components(likely)
     inside = _links_in_families(components(links), families, sets, percent)
-    rest = saved(_likely(_apart(crowded, families, percent), chosen, percent), "candidates")
-    rest = _confirmed(rest, _shingle_sets(documents, rest, shingle_words), percent)
-    groups = components(links.union(inside).union(rest))
+    groups = components(links.union(inside))
 
     representative = sketches.join(classes, "fingerprint", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).alias("first"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
