@@ -31,7 +31,6 @@ from quotestream.operators.diagnostics import (
     stored_key_coverage,
 )
 from quotestream.operators.encoding import encode_messages
-from quotestream.partitioning import broadcast_if_small
 from quotestream.operators.offsets import (
     consumer_lag,
     end_offsets,

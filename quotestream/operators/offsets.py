@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotestream.partitioning import broadcast_if_small
 from quotestream.sources.messages import group_positions
 
 
@@ -37,9 +36,9 @@ def consumer_lag(messages: DataFrame, consumer_offsets: DataFrame) -> DataFrame:
 
     Groups come from the commit table; partitions are those holding messages. Offsets
     may have gaps, so lag counts messages at or after the position (all of them when the
-    group has no position). Each message is paired with every group through an array of
-    group names (a scalar subquery over the commit table), and the positions are joined
-    by broadcast; counting then happens with map-side partial aggregation.
+    group has no position). The positions of all groups cut a topic partition into
+    intervals. Messages are counted once, per interval and with map-side partial
+    aggregation; each group then sums the intervals from its position on.
     """
     groups = consumer_offsets.agg(F.sort_array(F.collect_set("group_id")).alias("g")).scalar()
     positions = (
@@ -52,8 +51,15 @@ def consumer_lag(messages: DataFrame, consumer_offsets: DataFrame) -> DataFrame:
             "position",
         )
     )
-    positions = broadcast_if_small(positions)
-    per_group = messages.select("topic", "partition", "offset", F.explode(groups).alias("group_id"))
+    cuts = positions.groupBy("_t", "_p").agg(F.collect_set("position").alias("cuts"))
+    reached = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("offset")))
+    intervals = (
+        messages.select("topic", "partition", "offset")
+        .join(cuts, (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")), "left")
+        .groupBy("topic", "partition", reached.alias("reached"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_group = intervals.select("topic", "partition", "reached", "n", F.explode(groups).alias("group_id"))
     joined = per_group.join(
         positions,
         (per_group["group_id"] == positions["_g"])
@@ -61,10 +67,10 @@ def consumer_lag(messages: DataFrame, consumer_offsets: DataFrame) -> DataFrame:
         & (per_group["partition"] == positions["_p"]),
         "left",
     )
-    unread = F.col("position").isNull() | (F.col("offset") >= F.col("position"))
+    unread = F.col("position").isNull() | (F.col("reached") >= F.col("position"))
     return joined.groupBy("group_id", "topic", "partition").agg(
         F.max("position").alias("position"),
-        F.count(F.when(unread, F.lit(1))).alias("lag"),
+        F.sum(F.when(unread, F.col("n")).otherwise(F.lit(0))).alias("lag"),
     )
 
 
@@ -73,7 +79,6 @@ def unread_message_count(messages: DataFrame, consumer_offsets: DataFrame, group
     positions = group_positions(consumer_offsets, group_id).select(
         F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("next_offset").alias("_pos")
     )
-    positions = broadcast_if_small(positions)
     joined = messages.join(
         positions,
         (messages["topic"] == positions["_t"]) & (messages["partition"] == positions["_p"]),

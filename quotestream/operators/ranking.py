@@ -26,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotestream.partitioning import DEFAULT_BROADCAST_ROWS
 from quotestream.session import shared_folder
 
 
@@ -58,12 +57,9 @@ def rank_within(
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     pairs = pairs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     pairs = pairs.select(F.col("_part").alias("_p_part"), F.col(group).alias("_p_group"), "_first", "_before")
-    # The pair table has at most (groups + partitions) rows. A one-pass HyperLogLog
-    # estimate of the group count bounds it before it is broadcast; beyond the bound
-    # the join is a shuffle on (partition, group), which no single group can skew.
-    groups = frame.agg(F.approx_count_distinct(group, 0.02)).first()[0] or 0
-    if groups * 1.1 + parts <= DEFAULT_BROADCAST_ROWS:
-        pairs = F.broadcast(pairs)
+    # The pair table has at most (groups + partitions) rows. Adaptive execution broadcasts
+    # it when it turns out small; else the join shuffles on (partition, group), which no
+    # single group can skew.
     # Null-safe on the group, so rows with a null group are numbered like any other group.
     matched = (placed["_part"] == pairs["_p_part"]) & placed[group].eqNullSafe(pairs["_p_group"])
     ranked = placed.join(pairs, matched)

@@ -1,29 +1,11 @@
-"""Partitioning helpers: size-checked broadcasts and spreading small scans over every core.
+"""Spreading small scans over every core.
 
-They depend on nothing else in the package, so sources, operators and sinks can all use them.
+This depends on nothing else in the package, so sources, operators and sinks can all use it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Default bound on the rows of a side that may be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``frame`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the side is
-    large. Beyond the bound the frame is returned unmarked and Spark plans a shuffle
-    join, with adaptive execution splitting skewed partitions.
-    """
-    if frame.isStreaming:
-        return frame
-    if frame.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(frame)
-    return frame
 
 
 def spread_over_cores(frame: DataFrame, *columns: str) -> DataFrame:

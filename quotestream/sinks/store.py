@@ -15,9 +15,9 @@ Two write policies keep one row per (symbol, trade time):
   nothing.
 * :meth:`QuoteStore.upsert` replaces a key's row: by its last arrival (``tie='last'``),
   or column by column with the byte-order rule (``tie='column_max'``). The new content
-  of the affected (day, bucket) partitions is staged first, then those partitions are
-  overwritten; all others are untouched. (On a table format with ``MERGE INTO`` the
-  same winners would be merged row by row instead.)
+  of the (day, bucket) partitions with a new or changed row is staged first, then those
+  partitions are overwritten; all others are untouched. (On a table format with ``MERGE
+  INTO`` the same winners would be merged row by row instead.)
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream.functions import symbol_bucket, utc_date
-from quotestream.operators.arrival import column_max, first_arrival, last_arrival, with_arrival_rank
-from quotestream.partitioning import broadcast_if_small
+from quotestream.operators.arrival import column_max, first_arrival, last_arrival
+from quotestream.operators.reports import newest_first_history
 from quotestream.schema import (
     KEY,
     PARTITION_COLUMNS,
@@ -55,8 +55,6 @@ RESERVED_WORDS = frozenset(
     """.split()
 )
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-# Most distinct values (days, symbols, partitions) a batch may list as literal filters.
-_MAX_LISTED = 10_000
 
 
 def check_identifier(name: str, what: str) -> str:
@@ -150,10 +148,12 @@ def _clustered(frame: DataFrame) -> DataFrame:
     return frame.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _listed(values: DataFrame) -> list | None:
-    """The values of a one-column frame, or None when there are more than :data:`_MAX_LISTED`."""
-    rows = values.limit(_MAX_LISTED + 1).collect()
-    return None if len(rows) > _MAX_LISTED else [r[0] for r in rows]
+def _not_in(quotes: DataFrame, stored: DataFrame) -> DataFrame:
+    """``quotes`` that ``stored`` lacks or holds with other values."""
+    old = stored.select(*[F.col(c).alias("_old_" + c) for c in QUOTE_COLUMNS])
+    same = [F.col(c) == F.col("_old_" + c) for c in KEY]
+    same += [F.col(c).eqNullSafe(F.col("_old_" + c)) for c in QUOTE_COLUMNS if c not in KEY]
+    return quotes.select(*QUOTE_COLUMNS).join(old, same, "left_anti")
 
 
 class QuoteStore:
@@ -186,27 +186,40 @@ class QuoteStore:
         """The eight stored columns."""
         return self.spark.table(self.name).select(*QUOTE_COLUMNS)
 
+    def read_range(self, symbol: str, start, end) -> DataFrame:
+        """One symbol's stored quotes with trade time in ``[start, end)``.
+
+        The symbol's bucket and the range's days become partition filters, so no other
+        partition is read.
+        """
+        start, end = (F.lit(t).cast("timestamp") for t in (start, end))
+        its_partitions = (F.col(SYMBOL_BUCKET) == symbol_bucket(F.lit(symbol), self.buckets)) & F.col(TRADE_DATE).between(
+            utc_date(start), utc_date(end)
+        )
+        time = F.col("last_trade_date_time")
+        its_rows = (F.col("symbol") == F.lit(symbol)) & (time >= start) & (time < end)
+        return self.spark.table(self.name).where(its_partitions & its_rows).select(*QUOTE_COLUMNS)
+
+    def history(self, symbol: str, start, end) -> DataFrame:
+        """:meth:`read_range` with ``recency``: 1 for the newest quote, then 2, 3, …."""
+        return newest_first_history(self.read_range(symbol, start, end))
+
     def _stored_for(self, batch: DataFrame, by_symbol: bool) -> DataFrame:
         """Stored rows that may share a key with ``batch`` (which carries the partition columns).
 
-        Literal lists of the batch's days and buckets become partition filters, so only
-        those partitions are read; with ``by_symbol`` the batch's symbols are pushed to
-        the Parquet scan as well, where the symbol-clustered files let it skip row groups.
+        The batch's days and buckets become partition filters, so only those partitions
+        are read. There are no more of them than calendar days and buckets of the table.
+        With ``by_symbol`` the range of the batch's symbols is pushed to the Parquet scan
+        as well, where the symbol-clustered files let it skip row groups.
         Reads go through the batch's own session: inside a streaming ``foreachBatch``
         that is a session of its own, sharing this table's catalog.
         """
+        days, buckets, first, last = batch.agg(
+            F.collect_set(TRADE_DATE), F.collect_set(SYMBOL_BUCKET), F.min("symbol"), F.max("symbol")
+        ).first()
         stored = batch.sparkSession.table(self.name).select(*QUOTE_COLUMNS, *PARTITION_COLUMNS)
-        days = _listed(batch.select(TRADE_DATE).distinct())
-        if days is not None:
-            stored = stored.where(F.col(TRADE_DATE).isin(days))
-        buckets = _listed(batch.select(SYMBOL_BUCKET).distinct())
-        if buckets is not None:
-            stored = stored.where(F.col(SYMBOL_BUCKET).isin(buckets))
-        if by_symbol:
-            symbols = _listed(batch.select("symbol").distinct())
-            if symbols is not None:
-                stored = stored.where(F.col("symbol").isin(symbols))
-        return stored
+        stored = stored.where(F.col(TRADE_DATE).isin(days) & F.col(SYMBOL_BUCKET).isin(buckets))
+        return stored.where(F.col("symbol").between(F.lit(first), F.lit(last))) if by_symbol else stored
 
     def _write(self, quotes: DataFrame, overwrite: bool) -> None:
         rows = _clustered(quotes.select(*QUOTE_COLUMNS, *PARTITION_COLUMNS))
@@ -249,36 +262,37 @@ class QuoteStore:
 
         ``tie='last'``: each key present in the batch takes its last arrival as a whole
         row. ``tie='column_max'``: each value column is chosen over the stored row and all
-        of the batch's rows by the byte-order rule. Only the (day, bucket) partitions
-        holding the batch's keys are rewritten.
+        of the batch's rows by the byte-order rule. Only the (day, bucket) partitions in
+        which a row is new or changes are rewritten, so the same batch again writes nothing.
         """
         if tie not in ("last", "column_max"):
             raise ValueError(f"tie must be 'last' or 'column_max', not {tie!r}")
         batch = with_partition_columns(quotes, self.buckets).persist()
         spark = quotes.sparkSession
         staging = run_folder(spark, f"staging-{self.table}")
+        changed = None
         try:
-            # Whole partitions are rewritten, so every stored row of an affected (day,
-            # bucket) partition is read; the listed days and buckets prune the scan and
-            # the semi join drops partitions that only the cross product of the lists names.
-            affected = batch.select(*PARTITION_COLUMNS).distinct()
-            stored = self._stored_for(batch, by_symbol=False)
-            stored = stored.join(broadcast_if_small(affected), list(PARTITION_COLUMNS), "left_semi")
+            stored = self._stored_for(batch, by_symbol=True)
             if tie == "last":
-                types = dict(batch.dtypes)
-                old = stored.select(
-                    *QUOTE_COLUMNS, F.lit(0).alias("_src"), *[F.lit(None).cast(types[c]).alias(c) for c in order]
-                )
-                new = with_arrival_rank(batch, 1, order)
-                merged = last_arrival(old.unionByName(new), ("_src", *order))
+                winners = last_arrival(batch, order)
             else:
-                merged = column_max(stored.select(*QUOTE_COLUMNS).unionByName(batch.select(*QUOTE_COLUMNS)))
-            merged = with_partition_columns(merged.select(*QUOTE_COLUMNS), self.buckets)
+                rivals = stored.join(batch.select(*KEY).distinct(), list(KEY), "left_semi")
+                winners = column_max(rivals.select(*QUOTE_COLUMNS).unionByName(batch.select(*QUOTE_COLUMNS)))
+            changed = with_partition_columns(_not_in(winners, stored), self.buckets).persist()
+            if changed.isEmpty():
+                return
+            # Whole partitions are rewritten, so their other rows are carried over. The semi
+            # join drops partitions that only the combination of days and buckets names.
+            kept = self._stored_for(changed, by_symbol=False)
+            kept = kept.join(changed.select(*PARTITION_COLUMNS).distinct(), list(PARTITION_COLUMNS), "left_semi")
+            kept = kept.join(changed.select(*KEY), list(KEY), "left_anti")
             # The table cannot be overwritten by a plan that reads it, so the new content
-            # of the affected days is written to a staging folder first. If the overwrite
+            # of the affected partitions is written to a staging folder first. If the overwrite
             # fails midway, that folder may hold the only copy of some rows, so it stays.
-            merged.write.parquet(staging)
+            kept.unionByName(changed).write.parquet(staging)
             self._write(spark.read.parquet(staging), overwrite=True)
             remove_own_folder(spark, staging)
         finally:
             batch.unpersist()
+            if changed is not None:
+                changed.unpersist()

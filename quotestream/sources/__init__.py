@@ -5,6 +5,7 @@ from quotestream.sources.messages import (
     messages_before,
     messages_since,
     read_messages,
+    starting_offsets,
     stream_messages,
 )
 from quotestream.sources.tables import read_table, read_quotes
@@ -14,6 +15,7 @@ __all__ = [
     "messages_before",
     "messages_since",
     "read_messages",
+    "starting_offsets",
     "stream_messages",
     "read_table",
     "read_quotes",

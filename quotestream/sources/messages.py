@@ -8,12 +8,13 @@ return the same columns, so every downstream operator works on all three.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.partitioning import broadcast_if_small, spread_over_cores
+from quotestream.partitioning import spread_over_cores
 from quotestream.schema import MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
@@ -46,15 +47,17 @@ def read_messages(
     source: str,
     topics: Iterable[str] | None = None,
     bootstrap_servers: str | None = None,
+    starting: str = "earliest",
 ) -> DataFrame:
     """Batch read of a whole message log from its earliest message.
 
     ``source`` is a Parquet path (a table or topic folder); the topic filter reaches the
     Parquet scan as a pushed filter. With ``bootstrap_servers`` the topics are read from
-    Kafka starting at the earliest offsets (this path needs the Kafka connector).
+    Kafka (this path needs the Kafka connector), from the earliest offsets or from those
+    that :func:`starting_offsets` gives.
     """
     if bootstrap_servers is not None:
-        frame = _kafka_reader(spark.read, bootstrap_servers, topics or [], "earliest")
+        frame = _kafka_reader(spark.read, bootstrap_servers, topics or [], starting)
         return frame.select(*MESSAGE_COLUMNS)
     return _select_topics(spark.read.schema(MESSAGE_SCHEMA).parquet(source), topics)
 
@@ -104,19 +107,29 @@ def group_positions(consumer_offsets: DataFrame, group_id: str) -> DataFrame:
     return commits.groupBy("topic", "partition").agg(latest.alias("next_offset"))
 
 
-def messages_since(messages: DataFrame, positions: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def starting_offsets(positions: DataFrame, partitions: Mapping[str, int]) -> str:
+    """Kafka's ``startingOffsets`` for saved ``positions``, so a read skips what a group has read.
+
+    Kafka wants every partition named: ``partitions`` gives each topic's number of them.
+    One without a saved position starts at its earliest message (-2); positions of other
+    topics are left out.
+    """
+    known = positions.where(F.col("topic").isin(list(partitions)) & F.col("next_offset").isNotNull())
+    saved = {(row["topic"], row["partition"]): row["next_offset"] for row in known.collect()}
+    return json.dumps({topic: {str(p): saved.get((topic, p), -2) for p in range(n)} for topic, n in partitions.items()})
+
+
+def messages_since(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after the saved position of their partition.
 
     Partitions without a saved position are read whole; positions of partitions that
-    hold no messages change nothing. The positions table has one row per topic
-    partition, so it is broadcast when its checked size allows.
+    hold no messages change nothing.
     """
     saved = positions.select(
         F.col("topic").alias("_p_topic"),
         F.col("partition").alias("_p_partition"),
         F.col("next_offset").alias("_p_next"),
     )
-    saved = broadcast_if_small(saved, max_broadcast_rows)
     joined = messages.join(
         saved,
         (messages["topic"] == saved["_p_topic"]) & (messages["partition"] == saved["_p_partition"]),
@@ -126,7 +139,7 @@ def messages_since(messages: DataFrame, positions: DataFrame, max_broadcast_rows
     return kept.select(*messages.columns)
 
 
-def messages_before(messages: DataFrame, ends: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def messages_before(messages: DataFrame, ends: DataFrame) -> DataFrame:
     """Messages below the recorded end offset (``topic, partition, next_offset``) of their partition.
 
     Fixing the end offsets before a load keeps messages published while it runs for the
@@ -135,7 +148,6 @@ def messages_before(messages: DataFrame, ends: DataFrame, max_broadcast_rows: in
     bounds = ends.select(
         F.col("topic").alias("_e_topic"), F.col("partition").alias("_e_partition"), F.col("next_offset").alias("_e_next")
     )
-    bounds = broadcast_if_small(bounds, max_broadcast_rows)
     joined = messages.join(
         bounds, (messages["topic"] == bounds["_e_topic"]) & (messages["partition"] == bounds["_e_partition"])
     )

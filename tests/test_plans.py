@@ -69,7 +69,7 @@ def test_store_reads_only_the_batch_partitions(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PartitionFilters: [" in plan and "trade_date#" in plan and "symbol_bucket#" in plan
-    assert "In(symbol, [" in plan
+    assert "GreaterThanOrEqual(symbol," in plan and "LessThanOrEqual(symbol," in plan
     read = store._stored_for(batch, by_symbol=False)
     assert read.select("trade_date").distinct().count() == batch.select("trade_date").distinct().count()
     assert read.count() < store.read().count()

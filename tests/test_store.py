@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quotestream.plans import loads
+from quotestream.plans import loads, stored
 from quotestream.plans.common import seeded_store, typed_log
 from quotestream.session import run_folder, unique_name
 from quotestream.sinks.store import QuoteStore, ensure_table, reconcile_table
@@ -84,6 +84,47 @@ def test_upsert_twice_is_stable_and_keeps_other_days(spark, small_dir):
     assert untouched and all(after.get(p) == before[p] for p in untouched)
 
 
+@pytest.mark.parametrize("tie", ["last", "column_max"])
+def test_same_upsert_again_writes_nothing(spark, small_dir, tie):
+    store = seeded_store(spark, small_dir, run_folder(spark, "test-again"))
+    typed = typed_log(spark, small_dir)
+    store.upsert(typed, tie=tie)
+    before = _files(_table_dir(spark, store))
+    store.upsert(typed, tie=tie)
+    assert _files(_table_dir(spark, store)) == before
+
+
+def test_rows_survive_a_failed_overwrite(spark, small_dir, monkeypatch):
+    run = run_folder(spark, "test-failure")
+    store = seeded_store(spark, small_dir, run)
+    typed = typed_log(spark, small_dir)
+    expected = H.upsert_last(H.stored_rows(spark, small_dir), H.good_messages(spark, small_dir))
+    staging = f"{run}/staging"
+    monkeypatch.setattr("quotestream.sinks.store.run_folder", lambda *_: staging)
+    write = store._write
+
+    def fail_after_removal(quotes, overwrite):
+        for day in quotes.select("trade_date").distinct().collect():
+            spark.sql(f"ALTER TABLE {store.name} DROP IF EXISTS PARTITION (trade_date = '{day[0]}')")
+        raise OSError("disk full")
+
+    monkeypatch.setattr(store, "_write", fail_after_removal)
+    with pytest.raises(OSError, match="disk full"):
+        store.upsert(typed)
+    write(spark.read.parquet(staging), overwrite=True)
+    assert H.table_tuples(store.read()) == expected
+
+
+def test_history_reads_only_its_partitions(spark, small_dir):
+    store = seeded_store(spark, small_dir, run_folder(spark, "test-history"), symbol_buckets=4)
+    span = ("QZB", "2026-03-09T00:00:00Z", "2026-03-16T00:00:00Z")
+    found = sorted(map(tuple, store.history(*span).collect()))
+    assert found and found == sorted(map(tuple, stored.symbol_history_range(spark, small_dir, *span).collect()))
+    files = {name.split("trade_date=")[1][:10] for name in store.read_range(*span).inputFiles()}
+    assert files <= {f"2026-03-{day:02}" for day in range(9, 17)}
+    assert len({name.split("symbol_bucket=")[1][0] for name in store.read_range(*span).inputFiles()}) == 1
+
+
 def test_ensure_table_names_and_idempotence(spark, small_dir):
     namespace = unique_name("ks")
     location = f"{run_folder(spark, 'test-ensure')}/{namespace}.db"
