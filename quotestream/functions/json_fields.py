@@ -73,8 +73,12 @@ def _single(text: Column, kind: str, seal: tuple[str, str], sealed: Callable[[Co
     digest = F.hex(F.xxhash64(text))
     quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
     both = F.concat(F.lit("["), quoted, F.lit("," + seal[0] + '"'), digest, F.lit('"' + seal[1] + "]"))
-    parsed = F.from_json(both, f"array<{kind}>", STRICT_JSON)
-    return F.when((F.size(parsed) == 2) & (sealed(F.get(parsed, F.lit(1))) == digest), F.get(parsed, F.lit(0)))
+
+    def checked(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & (sealed(F.get(parsed, F.lit(1))) == digest), F.get(parsed, F.lit(0)))
+
+    # The check uses the parsed text three times; as an array element it is parsed only once.
+    return F.get(F.transform(F.array(F.from_json(both, f"array<{kind}>", STRICT_JSON)), checked), F.lit(0))
 
 
 def json_object(text: Column, keys: Iterable[str]) -> Column:

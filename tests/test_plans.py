@@ -34,7 +34,7 @@ def test_no_python_in_plans(spark, small_dir, job):
 def test_decoding_reads_only_needed_columns_and_parses_once(spark, small_dir):
     plan = executed(messages.type_quotes(spark, small_dir))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
-    assert plan.count("Generate explode(array(from_json") == 1
+    assert "Generate explode(array(" in plan and plan.count("from_json(") == 1
 
 
 def test_topic_filter_reaches_the_scan(spark, small_dir):
