@@ -10,6 +10,7 @@ from quotestream.functions.rules import (
     parse_decimal,
     parse_size,
     parse_trade_time,
+    trim_space,
     utf8_text,
 )
 from quotestream.functions.encoding import decimal_text, symbol_bucket, trade_time_text, utc_date, version_micros
@@ -22,6 +23,7 @@ __all__ = [
     "parse_decimal",
     "parse_size",
     "parse_trade_time",
+    "trim_space",
     "utf8_text",
     "decimal_text",
     "symbol_bucket",

@@ -12,9 +12,11 @@ from quotestream.operators.decoding import (
     REJECT_REASONS,
     conversion_audit,
     decode_messages,
+    feed_answers_by_symbol,
     map_feed_fields,
     reject_bad_quotes,
     response_errors,
+    retry_other_encoding,
     feed_quotes,
     split_good_and_bad,
     to_canonical,
@@ -23,11 +25,12 @@ from quotestream.operators.decoding import (
     with_version,
 )
 from quotestream.operators.diagnostics import (
-    cross_dialect_overlap,
     duplicate_key_conflicts,
     exact_replays,
     late_quotes,
     merge_outcome_counts,
+    publish_delay_by_day,
+    source_overlap,
     stored_key_coverage,
 )
 from quotestream.operators.encoding import encode_messages
@@ -38,6 +41,7 @@ from quotestream.operators.offsets import (
     partition_load,
     unread_message_count,
 )
+from quotestream.operators.prices import daily_bars, daily_top_movers, end_of_day_prices, stale_symbols
 from quotestream.operators.ranking import rank_within
 from quotestream.operators.reports import (
     ingest_report,

@@ -25,6 +25,7 @@ from quotestream.functions import (
     parse_decimal,
     parse_size,
     parse_trade_time,
+    trim_space,
     utf8_text,
     version_micros,
 )
@@ -52,10 +53,10 @@ def _dialect_keys(dialect: str) -> dict[str, str]:
     raise ValueError(f"unknown message dialect {dialect!r}; expected 'canonical' or 'verbose'")
 
 
-def message_text(value: Column, dialect: str = "canonical", charset: str = "UTF-8") -> Column:
-    """The JSON object text inside a message value (null when the verbose wrapper is missing)."""
+def message_text(value: Column, encoded_twice: bool = False, charset: str = "UTF-8") -> Column:
+    """The JSON object text inside a message value (null when ``encoded_twice`` and the outer string is missing)."""
     text = utf8_text(value) if charset.upper() == "UTF-8" else F.decode(value, charset)
-    return json_string_content(text) if dialect == "verbose" else text
+    return json_string_content(text) if encoded_twice else text
 
 
 def decode_messages(
@@ -63,6 +64,7 @@ def decode_messages(
     dialect: str = "canonical",
     keep: Sequence[str] = MESSAGE_PASSTHROUGH,
     charset: str = "UTF-8",
+    encoded_twice: bool | None = None,
 ) -> DataFrame:
     """Decode message values into the eight canonical fields as text.
 
@@ -71,7 +73,7 @@ def decode_messages(
     strict JSON document of the dialect's shape gives eight nulls; otherwise each field
     is its string content or number text, and null when missing, JSON null or not a
     scalar. No cleaning happens here. The message key is dropped; ``keep`` names the
-    message columns carried along.
+    message columns carried along. ``encoded_twice`` overrides how the dialect wraps its object.
 
     The document is parsed once per message, in a generator step
     (``explode(array(parsed))``) that later filters cannot be pushed below, so
@@ -79,7 +81,8 @@ def decode_messages(
     """
     names = _dialect_keys(dialect)
     carried = [F.col(c) for c in keep]
-    texts = messages.select(*carried, message_text(F.col("value"), dialect, charset).alias("_text"))
+    twice = dialect == "verbose" if encoded_twice is None else encoded_twice
+    texts = messages.select(*carried, message_text(F.col("value"), twice, charset).alias("_text"))
     parsed = texts.select(
         *carried, "_text", F.explode(F.array(json_object(F.col("_text"), names.values()))).alias("_json")
     )
@@ -197,6 +200,23 @@ def split_good_and_bad(
     return flagged.withColumn("raw", utf8_text(F.col("value"))).drop("value")
 
 
+def retry_other_encoding(
+    messages: DataFrame, dialect: str, keep: Sequence[str] = ("topic", "partition", "offset")
+) -> DataFrame:
+    """Bad messages read again as if encoded once instead of twice, or the reverse.
+
+    Field names and typing rules stay those of ``dialect``. Adds ``recovered`` (the quote is good
+    now), ``reason`` (why it was bad at first) and ``raw``.
+    """
+    first = with_typed_fields(decode_messages(messages, dialect, keep=(*keep, "value")), reason="reason")
+    bad = first.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
+    again = decode_messages(bad, dialect, keep=(*keep, "value", "reason"), encoded_twice=dialect != "verbose")
+    again = with_typed_fields(again, reason="_again")
+    return again.select(
+        *keep, *QUOTE_COLUMNS, "reason", utf8_text(F.col("value")).alias("raw"), F.col("_again").isNull().alias("recovered")
+    )
+
+
 def with_version(quotes: DataFrame) -> DataFrame:
     """Add ``version``: the trade time in epoch microseconds, independent of the session zone."""
     return quotes.withColumn("version", version_micros(F.col("last_trade_date_time")))
@@ -238,6 +258,21 @@ def response_errors(responses: DataFrame) -> DataFrame:
     return failed.select("response_id", "status", reason.alias("reason"))
 
 
+def feed_answers_by_symbol(responses: DataFrame) -> DataFrame:
+    """Per requested symbol: the responses asked for it, and those that hold a quote of it.
+
+    A request lists ``EXCHANGE:SYMBOL`` or ``SYMBOL`` entries between commas. Each response is
+    compared with its own request, so nothing is shuffled but the counts.
+    """
+    parsed = _parsed_responses(responses, ("request",))
+    quotes = guarded_elements(F.col("_arr"), F.col("_text"), FEED_KEYS)
+    entries = F.transform(F.split("request", ","), lambda e: trim_space(F.substr(e, F.instr(e, ":") + 1)))
+    asked = parsed.select(F.array_distinct(entries).alias("_asked"), F.transform(quotes, lambda q: q.getField("t")).alias("_answers"))
+    asked = asked.select(F.explode("_asked").alias("symbol"), "_answers").where("symbol <> ''")
+    answered = F.when(F.array_contains("_answers", F.col("symbol")), 1)
+    return asked.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_requests"), F.count(answered).alias("n_answered"))
+
+
 def unpack_responses(responses: DataFrame, first_only: bool = False) -> DataFrame:
     """One row per quote of each captured feed response.
 

@@ -63,6 +63,16 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.ingest_report(store.read(), 3)
 
 
+def ingest_to_daily_bars_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert-if-absent of the canonical log, then a daily price table of the whole stored table."""
+    run = new_run(spark, "daily-bars")
+    store = seeded_store(spark, folder, run)
+    store.insert_new(typed_log(spark, folder))
+    bars = ops.daily_bars(store.read())
+    bars.repartitionByRange("trade_date", "symbol").write.parquet(f"{run}/daily_bars")
+    return spark.read.parquet(f"{run}/daily_bars")
+
+
 def combined_dialect_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Insert-if-absent of both logs' good quotes; arrival by topic, partition, offset across logs."""
     store = seeded_store(spark, folder, new_run(spark, "combined-ingest"))

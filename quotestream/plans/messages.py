@@ -99,11 +99,19 @@ def late_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.late_quotes(typed_log(spark, folder, keep=(*POSITIONS, "timestamp")), 3600)
 
 
+def publish_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 95th percentile delay from trade to publication per topic and day, over both logs."""
+    keep = ("topic", "timestamp")
+    return ops.publish_delay_by_day(
+        typed_log(spark, folder, "canonical", keep).unionByName(typed_log(spark, folder, "verbose", keep))
+    )
+
+
 def cross_dialect_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose first arrivals in both dialects exist, and whether their values agree."""
     canonical = ops.first_arrival(typed_log(spark, folder, "canonical"))
     verbose = ops.first_arrival(typed_log(spark, folder, "verbose"))
-    return ops.cross_dialect_overlap(canonical, verbose)
+    return ops.source_overlap(canonical, verbose)
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,23 @@ def watchlist_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.watchlist_latest_quotes(read_table(spark, folder, WATCHLISTS), stored_quotes(spark, folder))
 
 
+def end_of_day_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's last known price on every trade day, carried over days without a quote."""
+    return ops.end_of_day_prices(stored_quotes(spark, folder))
+
+
+def daily_top_movers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The n symbols that moved most on each trade day."""
+    return ops.daily_top_movers(stored_quotes(spark, folder), n)
+
+
+def stale_symbols(
+    spark: SparkSession, folder: str, instant: str = "2026-04-24T00:00:00Z", max_age_seconds: int = 259_200
+) -> DataFrame:
+    """Symbols without a stored quote in the three days before an instant."""
+    return ops.stale_symbols(stored_quotes(spark, folder), instant, max_age_seconds)
+
+
 def encode_canonical(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored quote as canonical JSON message text."""
     return ops.encode_messages(stored_quotes(spark, folder), "canonical")
@@ -147,3 +164,34 @@ matched AS (
       ON q.symbol = e.symbol AND (e.exchange IS NULL OR e.exchange = q.stock_index))
 SELECT list_name, symbol, last_trade_date_time, last_trade_price, stock_index FROM matched WHERE rn = 1
 """
+
+_DAY = "DATE '1970-01-01' + (epoch_us(last_trade_date_time) // 86400000000)::INTEGER"
+
+END_OF_DAY_PRICES_SQL = f"""
+WITH daily AS (
+    SELECT symbol, {_DAY} AS trade_date, last_trade_price AS price, last_trade_date_time AS quoted_at
+    FROM stock_quotes WHERE last_trade_price IS NOT NULL AND NOT isnan(last_trade_price)
+    QUALIFY row_number() OVER (PARTITION BY symbol, {_DAY} ORDER BY last_trade_date_time DESC) = 1),
+days AS (SELECT DISTINCT trade_date FROM daily),
+held AS (SELECT *, lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS following FROM daily)
+SELECT h.symbol, d.trade_date, h.price, h.quoted_at, d.trade_date > h.trade_date AS carried
+FROM held h JOIN days d ON d.trade_date >= h.trade_date AND (h.following IS NULL OR d.trade_date < h.following)
+"""
+
+DAILY_TOP_MOVERS_SQL = f"""
+WITH newest AS (
+    SELECT {_DAY} AS trade_date, symbol, change_percent, last_trade_price
+    FROM stock_quotes WHERE change_percent IS NOT NULL AND NOT isnan(change_percent)
+    QUALIFY row_number() OVER (PARTITION BY symbol, {_DAY} ORDER BY last_trade_date_time DESC) = 1)
+SELECT trade_date, (row_number() OVER (PARTITION BY trade_date ORDER BY abs(change_percent) DESC, symbol))::INTEGER AS rank,
+       symbol, change_percent, last_trade_price
+FROM newest QUALIFY rank <= 10
+"""
+
+STALE_SYMBOLS_SQL = """
+SELECT symbol, latest_trade, age // 1000000 AS age_seconds FROM (
+    SELECT symbol, max(last_trade_date_time) AS latest_trade,
+           epoch_us(TIMESTAMPTZ '2026-04-24 00:00:00+00') - epoch_us(max(last_trade_date_time)) AS age
+    FROM stock_quotes GROUP BY symbol)
+WHERE age > 259200000000
+"""

@@ -10,7 +10,7 @@ from quotestream.operators.decoding import decode_messages, type_quotes
 from quotestream.plans.common import CANONICAL_LOG, VERBOSE_LOG, canonical_log, new_run, seeded_store
 from quotestream.sinks.store import QuoteStore
 from quotestream.sources.messages import stream_messages
-from quotestream.streaming import ingest_available, preview_batches, run_until_stopped, running_aggregate
+from quotestream.streaming import ingest_available, preview_batches, current_groups, run_until_stopped, running_aggregate, running_changes
 
 # Seconds the bounded run may take before it is stopped and fails; other jobs run to their end.
 RUN_TIMEOUT = 900.0
@@ -138,6 +138,20 @@ def stream_latest_trade_time(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, aggregated, "stream-latest")
 
 
+def stream_hourly_price_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Running lowest and highest price per symbol and UTC hour of trade; late messages still count."""
+    typed = type_quotes(decode_messages(_canonical_stream(spark, folder), "canonical", keep=("topic", "partition", "offset")))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("last_trade_date_time") / 3600) * 3600)
+    aggregated = typed.groupBy("symbol", hour.alias("window_start")).agg(
+        F.min("last_trade_price").alias("low_price"),
+        F.max("last_trade_price").alias("high_price"),
+        F.count(F.lit(1)).alias("n_messages"),
+    )
+    run = new_run(spark, "stream-hourly")
+    run_until_stopped(running_changes(aggregated, f"{run}/changes", f"{run}/checkpoint"))
+    return current_groups(spark.read.parquet(f"{run}/changes"), ["symbol", "window_start"])
+
+
 def preview_stream(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
     """Print the first records of each micro-batch of the canonical stream; return what was shown."""
     run = new_run(spark, "preview")

@@ -239,6 +239,14 @@ class QuoteStore:
         """Append quotes as they are (no key check): for loading a table known to hold none of their keys."""
         self._write(with_partition_columns(quotes, self.buckets), overwrite=False)
 
+    def _new(self, batch: DataFrame) -> DataFrame:
+        stored = self._stored_for(batch, by_symbol=True).select(*KEY, *PARTITION_COLUMNS)
+        return batch.join(stored, [*KEY, *PARTITION_COLUMNS], "left_anti")
+
+    def only_new(self, quotes: DataFrame) -> DataFrame:
+        """``quotes`` whose keys are not stored yet; only the partitions they belong to are read."""
+        return self._new(with_partition_columns(quotes, self.buckets)).select(quotes.columns)
+
     def insert_new(self, quotes: DataFrame, order: Sequence[str] = POSITION) -> None:
         """Store each key's first arrival by ``order``, only for keys not already stored.
 
@@ -247,10 +255,9 @@ class QuoteStore:
         winners = with_partition_columns(first_arrival(quotes, order), self.buckets).persist()
         new = None
         try:
-            stored = self._stored_for(winners, by_symbol=True).select(*KEY, *PARTITION_COLUMNS)
             # The new keys are read twice by the clustered write (boundary sample, then
             # the write itself), so they are kept rather than joined twice.
-            new = winners.join(stored, [*KEY, *PARTITION_COLUMNS], "left_anti").persist()
+            new = self._new(winners).persist()
             self._write(new, overwrite=False)
         finally:
             winners.unpersist()

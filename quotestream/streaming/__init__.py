@@ -7,14 +7,16 @@ the only operator state kept is that of small running aggregates.
 """
 
 from quotestream.streaming.ingestion import ingest, ingest_available, run_until_stopped
-from quotestream.streaming.running import running_aggregate
+from quotestream.streaming.running import current_groups, running_aggregate, running_changes
 from quotestream.streaming.preview import preview, preview_batches
 
 __all__ = [
     "ingest",
     "ingest_available",
     "run_until_stopped",
+    "current_groups",
     "running_aggregate",
+    "running_changes",
     "preview",
     "preview_batches",
 ]

@@ -24,6 +24,9 @@ CASES = [
     ("latest_quote_per_symbol", stored.latest_quote_per_symbol, stored.LATEST_QUOTE_PER_SYMBOL_SQL),
     ("symbol_history_range", stored.symbol_history_range, stored.SYMBOL_HISTORY_RANGE_SQL),
     ("stamp_version", stored.stamp_version, stored.STAMP_VERSION_SQL),
+    ("end_of_day_prices", stored.end_of_day_prices, stored.END_OF_DAY_PRICES_SQL),
+    ("daily_top_movers", stored.daily_top_movers, stored.DAILY_TOP_MOVERS_SQL),
+    ("stale_symbols", stored.stale_symbols, stored.STALE_SYMBOLS_SQL),
     ("watchlist_latest_quotes", stored.watchlist_latest_quotes, stored.WATCHLIST_LATEST_QUOTES_SQL),
 ]
 
