@@ -103,6 +103,23 @@ def test_shared_passages(spark):
     assert (row.doc_id, row.other_doc_id, row.start, row.end, row.equal) == (1, 0, 50, 110, 59)
 
 
+def test_passages_whose_parts_are_frequent(spark):
+    shared = prose(51, 60).split()
+    parts = {1: shared[:40], 2: shared[20:], 3: shared, 4: shared[:40], 5: shared[20:], 6: shared}
+    rows = [(i, " ".join([prose(80 + i, 50), *part, prose(90 + i, 50)])) for i, part in parts.items()]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(row) for row in found] == [(6, 3, 50, 110, 50, 110, 60)]
+
+
+@pytest.mark.parametrize("changed", [range(2, 50, 5), (16, 33), range(5, 59, 6), (*range(2, 29, 3), 40)])
+def test_edits_all_over_a_passage(spark, changed):
+    shared = prose(52, 60 if max(changed) >= 50 else 50).split()
+    edited = [f"changed{i}" if i in changed else word for i, word in enumerate(shared)]
+    rows = [(i, " ".join([prose(100 + i, 30), *part, prose(110 + i, 30)])) for i, part in enumerate([shared, edited])]
+    (row,) = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert (row.doc_id, row.other_doc_id) == (1, 0) and row.equal >= len(shared) - len(changed)
+
+
 def test_tokens(spark, documents, tmp_path):
     from tokenizers import Tokenizer
 
