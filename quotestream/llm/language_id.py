@@ -32,6 +32,7 @@ ORDER = 5
 UNKNOWN = "und"
 _ALPHABET = 500.0
 _CERTAINTY_CHARACTERS = 100
+_FOLDS, _USUAL, _POOLED_TEXTS = 5, 0.99, 100
 
 
 class Grams(NamedTuple):
@@ -150,45 +151,78 @@ def text_surprise(shared: Models, texts: pa.Array) -> np.ndarray:
     return np.concatenate(sums)
 
 
+def cross_validate(codes: np.ndarray, words: np.ndarray, counts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Nats per character of each text, given as counts of ``words[codes]`` by place, under a model of the other folds' texts."""
+    texts, which = np.unique(places, return_inverse=True)
+    folds, nats = (np.arange(len(texts)) % _FOLDS)[which], []
+    for fold in range(min(_FOLDS, len(texts)) if len(texts) > 1 else 0):
+        out = folds == fold
+        others = np.bincount(codes[~out], counts[~out], len(words))
+        model = Model("", train(words[others > 0].tolist(), others[others > 0]), math.inf)
+        own, at = np.unique(codes[out], return_inverse=True)
+        needed = surprise([model], words[own].tolist())[at] * counts[out, None]
+        total, size = (np.bincount(which[out], column, len(texts)) for column in needed.T)
+        nats.append(total[size > 0] / size[size > 0])
+    return np.concatenate([np.zeros(0), *nats])
+
+
+def rejection_limits(nats: dict[str, np.ndarray]) -> dict[str, float]:
+    """The most nats per character that each language accepts, from those of its cross-validated texts.
+
+    A language with a single text takes the median of all; without any such text the limit is what equally likely characters need.
+    """
+    judged = [values for values in nats.values() if len(values)]
+    if not judged:
+        return dict.fromkeys(nats, math.log(_ALPHABET))
+    middle = float(np.median(np.concatenate(judged)))
+    pooled = float(np.quantile(np.concatenate([values - np.median(values) for values in judged]), _USUAL))
+    limits = {}
+    for language, values in nats.items():
+        center = float(np.median(values)) if len(values) else middle
+        own = float(np.quantile(values, _USUAL)) - center if len(values) else 0.0
+        limits[language] = center + 2 * (len(values) * own + _POOLED_TEXTS * pooled) / (len(values) + _POOLED_TEXTS)
+    return limits
+
+
 def learn_models(labelled: DataFrame) -> Models:
     """Models for every ``lang`` of ``labelled (doc_id, text, lang)``; rows without language or text are skipped.
 
-    Nine tenths of a language's sample train its model, all of it in small samples. The rest
-    calibrates the limit: the most nats per character of any of these texts, and one and a half more, so
-    that only texts unlike any language are rejected.
+    Each model learns from its language's whole sample. Its limit comes from cross-validation: every
+    text is judged by a model of the other folds, and the limit lies twice as far above the median as
+    all but a hundredth of the texts do. That distance is averaged with the one over all languages, which
+    counts as much as ``_POOLED_TEXTS`` texts, so rare languages reject too.
     """
     labelled = labelled.select("doc_id", F.col("text").cast("string"), "lang").where("lang is not null and text is not null")
     sizes = labelled.groupBy("lang").count().withColumnRenamed("lang", "its_lang")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < F.lit(1_000_000.0 * SAMPLE_DOCUMENTS) / F.col("count")
     sample = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("its_lang")).where(drawn)
-    held = (F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(10)) == 0) & (F.col("count") >= 200)
-    sample = saved(sample.select("lang", "text", held.alias("held")), "language-sample")
+    sample = saved(sample.select("lang", "text", F.xxhash64("text").alias("place")), "language-sample")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(lang, word) for lang, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "text")), strict=True) for word in _words(text)]
-            found = pd.DataFrame(rows, columns=["lang", "word"]).value_counts().reset_index(name="n")
+            rows = [(lang, place, word) for lang, text, place in zip(*(column.to_pylist() for column in batch.columns), strict=True) for word in _words(text)]
+            found = pd.DataFrame(rows, columns=["lang", "place", "word"]).value_counts().reset_index(name="n")
             yield pa.RecordBatch.from_pandas(found.astype({"n": "int64"}), schema=_WORDS, preserve_index=False)
 
-    def fit(words: pd.DataFrame) -> pd.DataFrame:
-        orders = train(words["word"].tolist(), words["n"].to_numpy(np.float64))
-        return pd.DataFrame([(words["lang"].iloc[0], n, *(part.tobytes() for part in grams)) for n, grams in enumerate(orders, 1)])
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        codes, words = pd.factorize(rows["word"])
+        counts = rows["n"].to_numpy(np.float64)
+        orders = train(words.tolist(), np.bincount(codes, counts))
+        nats = cross_validate(codes, words.to_numpy(), counts, rows["place"].to_numpy())
+        found = [(0, nats.tobytes(), b"", b"", b""), *((n, *(part.tobytes() for part in grams)) for n, grams in enumerate(orders, 1))]
+        return pd.DataFrame([(rows["lang"].iloc[0], *row) for row in found])
 
-    words = sample.where("not held").select("lang", "text").mapInArrow(count_words, "lang string, word string, n long")
-    words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    words = sample.mapInArrow(count_words, "lang string, place long, word string, n long")
     rows = words.groupBy("lang").applyInPandas(fit, "lang string, n int, keys binary, shares binary, contexts binary, rest binary").orderBy("lang", "n").collect()
+    limits = rejection_limits({row.lang: np.frombuffer(row.keys, np.float64) for row in rows if row.n == 0})
     kinds = (np.uint64, np.float32, np.uint64, np.float32)
     orders: dict[str, list[Grams]] = {}
-    for row in rows:
+    for row in (row for row in rows if row.n):
         orders.setdefault(row.lang, []).append(Grams(*(np.frombuffer(part, kind) for part, kind in zip(row[2:], kinds, strict=True))))
-    models = Models(f"{id(orders)}-{sample.inputFiles()[:1]}", [Model(lang, grams, math.inf) for lang, grams in orders.items()])
-
-    judged = judge_languages(sample.where("held"), models, ["lang"]).where("document.lang = lang_pred")
-    limits = {row.lang_pred: row.most + 1.5 for row in judged.groupBy("lang_pred").agg(F.max("nats").alias("most")).collect()}
-    return Models(models.name, [model._replace(limit=limits.get(model.language, math.inf)) for model in models.models])
+    return Models(f"{id(orders)}-{sample.inputFiles()[:1]}", [Model(lang, grams, limits[lang]) for lang, grams in orders.items()])
 
 
-_WORDS = pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
+_WORDS = pa.schema([("lang", pa.string()), ("place", pa.int64()), ("word", pa.string()), ("n", pa.int64())])
 
 
 def _words(text: str) -> Iterator[str]:

@@ -181,6 +181,15 @@ def test_languages_of_unseen_documents(spark):
     assert judged.where("lang = lang_pred").count() >= 0.98 * judged.count()
 
 
+def test_rare_languages_reject_noise(spark):
+    # Made-up texts: two small languages of random syllables, and noise of random letters.
+    rows = [(100 * i + j, prose(1000 * i + j, 80).translate(str.maketrans("bdfgklm", letters)), f"l{i}") for i, letters in enumerate(["bdfgklm", "hjpqvwx"]) for j in range(30)]
+    noise = " ".join("".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=6)) for i in range(80))
+    models = language_id.learn_models(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    judged = language_id.judge_languages(spark.createDataFrame([(1, noise), (2, prose(7, 80))], "doc_id long, text string"), models)
+    assert {row.document.doc_id: row.accepted for row in judged.collect()} == {1: False, 2: True}
+
+
 def test_texts_without_letters_have_no_language(spark, documents):
     empty = language_id.learn_models(documents.where("lang = 'none'"))
     odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "")], "doc_id long, text string")
