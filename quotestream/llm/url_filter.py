@@ -19,10 +19,32 @@ from pyspark.sql import functions as F
 from quotestream.llm.storage import read_table
 from quotestream.llm.words import scan_texts
 
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "warez", "keygen")
-"""Terms that block a page on their own."""
-
-SOFT_TERMS = ("adult", "bet", "bets", "casino", "crack", "dating", "jackpot", "naked", "nude", "poker", "pills", "sex", "sexy", "torrent", "viagra")
+STRICT_TERMS = tuple("""
+    porn porno porns pornhub pornstar pornstars pornography xxx xxxvideos hentai camgirl camgirls camsex sexcam
+    sexcams livesex sexchat sextube sexshop sexvideo sexvideos freesex freeporn gayporn milf milfs blowjob
+    blowjobs handjob cumshot cumshots creampie gangbang bukkake bdsm deepthroat upskirt voyeurweb nsfw xrated
+    x-rated escorts callgirl callgirls call-girls shemale shemales onlyfans-leaks nudes striptease onlinecasino
+    online-casino casinobonus casino-bonus freespins free-spins sportsbook sportsbetting sports-betting
+    betting-tips slotmachines slot-machines pokies videopoker onlinepoker online-poker judi togel sbobet slotgacor
+    slot-gacor viagra-online buy-viagra buyviagra cheap-viagra buy-cialis buycialis cheap-cialis buy-levitra
+    buy-xanax buy-tramadol buy-valium buy-ambien canadian-pharmacy onlinepharmacy online-pharmacy no-prescription
+    without-prescription cheap-pills diet-pills warez keygen keygens serialz crackz nulled piratebay thepiratebay
+    torrentz free-torrents cracked-software full-crack free-movies-online camrip linkfarm link-farm buy-backlinks
+    cheap-backlinks buy-followers get-rich-quick make-money-fast payday-loans replica-watches free-iphone
+    essay-writing-service
+""".split())
+"""Terms of adult, gambling, pharmacy, piracy and spam pages that block a page on their own."""
+
+SOFT_TERMS = tuple("""
+    adult adults amateur anal babes bikini boobs busty cam cams dating erotic erotica escort explicit fetish fuck
+    girls hardcore horny hot hookup kinky lesbian lingerie lust mature naked naughty nude nudity orgasm orgy penis
+    pussy sex sexual sexy singles slut sluts strip stripper swingers teen teens tits vagina voyeur webcam baccarat
+    bet bets betting bingo blackjack bonus bookmaker bookmakers casino casinos craps deposit gamble gambling
+    jackpot jackpots lottery lotto odds poker roulette slot slots wager win winner winning ambien cialis drugs
+    levitra meds pharmacy phentermine pill pills prescription steroids tramadol valium viagra xanax crack cracked
+    cracks download downloads free hack hacks leaked pirate pirated serial serials torrent torrents unlocked
+    backlinks cash cheap clickbait discount farm followers loan loans payday replica rich spam spammer traffic
+""".split())
 """Terms that also occur on harmless pages; several different ones block."""
 
 SOFT_HITS = 2

@@ -174,6 +174,13 @@ def test_urls(spark):
     assert {row.page_id: row.verdict for row in url_filter.judge_urls(frame).collect()} == dict(enumerate(rows.values()))
 
 
+@pytest.mark.parametrize(("url", "unwanted"), [
+    ("x://roulette-bonus.org/", True), ("x://www.casino-win.org/", True), ("x://a.org/buy-viagra", True),
+    ("x://cheap-pills.org/", True), ("x://a.org/torrent/cracked", True), ("x://link-farm.org/", True), ("x://a.org/adult-education", False), ("x://pharmacy.org/", False)])
+def test_unwanted_addresses(url, unwanted):
+    assert (url_filter.term_weight(url) >= url_filter.SOFT_HITS) == unwanted
+
+
 def test_languages_of_unseen_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
