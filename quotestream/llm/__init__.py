@@ -12,6 +12,7 @@ Every module holds one operator and the job that applies it to a folder of table
 * ``mixing``: mixing sources to target weights by fair queueing
 * ``decontamination``: benchmark passages found by winnowing
 * ``warc``: web archives with segmented records, written and reassembled
+* ``infilling``: fill-in-the-middle examples cut by one repeated capture
 
 ``words``, ``pieces``, ``graph`` and ``storage`` are shared helpers.
 """
