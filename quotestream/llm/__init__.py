@@ -13,6 +13,7 @@ Every module holds one operator and the job that applies it to a folder of table
 * ``decontamination``: benchmark passages found by winnowing
 * ``warc``: web archives with segmented records, written and reassembled
 * ``bpe_texts``: encoding and decoding whole texts, long unbroken runs in parallel parts
+* ``hard_negatives``: rows of other labels in a range of scores, found through a hyperplane tree
 * ``infilling``: fill-in-the-middle examples cut by one repeated capture
 
 ``words``, ``pieces``, ``graph`` and ``storage`` are shared helpers.

@@ -13,12 +13,14 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,7 @@ MOST_WORDS = 400_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _IDS_AT_ONCE = 1 << 20
 _FIRST_WINDOW = 8
+_FEW = 64
 
 
 class Library(NamedTuple):
@@ -49,6 +52,8 @@ class Library(NamedTuple):
     suffix: str
     special: re.Pattern | None
     special_ids: dict[str, int]
+    pieces: regex.Pattern | None
+    """The pieces of a lower-case word in printable ASCII, if the tokenizer changes nothing else in it."""
 
 
 def default_tokenizer_file() -> str:
@@ -66,6 +71,19 @@ def read_definition(path: str) -> str:
     return definition
 
 
+def _piece_pattern(parts: dict) -> regex.Pattern | None:
+    """The tokenizer's own split pattern, if a word in printable ASCII is only put in lower case and split by it."""
+    steps = (parts["normalizer"] or {}).get("normalizers", [])
+    split, *others = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    harmless = {"NFC", "Lowercase"}
+    lowers = any(step["type"] == "Lowercase" for step in steps)
+    spaces = all(step["type"] in harmless or (step["type"], step["pattern"].get("Regex")) == ("Replace", r"\s+") for step in steps)
+    bytes_only = [(step["type"], step.get("add_prefix_space"), step.get("use_regex")) for step in others] == [("ByteLevel", False, False)]
+    if lowers and spaces and bytes_only and (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True) and "Regex" in split["pattern"]:
+        return regex.compile(split["pattern"]["Regex"])
+    return None
+
+
 @cache
 def _library(definition: str) -> Library:
     whole = Tokenizer.from_str(definition)
@@ -76,28 +94,44 @@ def _library(definition: str) -> Library:
     bare = parts | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None, "padding": None}
     inside = bare | {"model": parts["model"] | {"end_of_word_suffix": None}}
     special = re.compile(f"({'|'.join(map(re.escape, tokens))})") if tokens else None
-    return Library(whole, Tokenizer.from_str(json.dumps(inside)), Tokenizer.from_str(json.dumps(bare)), parts["model"]["end_of_word_suffix"], special, tokens)
+    return Library(whole, Tokenizer.from_str(json.dumps(inside)), Tokenizer.from_str(json.dumps(bare)), parts["model"]["end_of_word_suffix"], special, tokens, _piece_pattern(parts))
 
 
 def _as_bytes(ids: Sequence[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids) if len(ids) < _FEW else np.array(ids, "<u4").tobytes()
 
 
 @cache
 def _word_encoder(definition: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids, which remembers the ids of each distinct word."""
-    known: dict[str, bytes] = {}
-    library = _library(definition).whole
+    """A function from a text to its ids, which remembers the ids of each distinct word.
+
+    Most words in printable ASCII share their pieces with others ("word", "Word."), and the
+    library merges a piece several times faster than it takes a word apart. So those words
+    are split here; all others go to the library whole.
+    """
+    words: dict[str, bytes] = {}
+    pieces: dict[str, bytes] = {}
+    library = _library(definition)
+
+    def learn(known: dict[str, bytes], tokenizer: Tokenizer, new: list[str]) -> None:
+        known.update(zip(new, (_as_bytes(found.ids) for found in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+
+    def split(word: str) -> bool:
+        return bool(library.pieces) and word.isascii() and word.isprintable() and not (library.special and library.special.search(word))
 
     def encode(text: str) -> bytes:
-        words = _WORD.findall(text)
-        new = [word for word in set(words) if word not in known]
+        found = _WORD.findall(text)
+        new = {word for word in found if word not in words}
+        if len(words) + len(new) > MOST_WORDS:
+            words.clear()
+            pieces.clear()
+            new = set(found)
+        parts = {word: library.pieces.findall(word.lower()) for word in new if split(word)}
         if new:
-            if len(known) + len(new) > MOST_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, (_as_bytes(found.ids) for found in library.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return b"".join(map(known.__getitem__, words))
+            learn(pieces, library.ending, [piece for piece in {piece for row in parts.values() for piece in row} if piece not in pieces])
+            words.update((word, b"".join([pieces[piece] for piece in row])) for word, row in parts.items())
+            learn(words, library.whole, [word for word in new if word not in parts])
+        return b"".join(map(words.__getitem__, found))
 
     return encode
 

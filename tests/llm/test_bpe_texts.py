@@ -50,6 +50,15 @@ def test_halves_join_exactly(path, letters):
         assert bpe_texts.join_tree(ids, library) == library.ending.encode(text, add_special_tokens=False).ids
 
 
+def test_words_in_many_spellings(path):
+    library = Tokenizer.from_file(path)
+    encode = bpe_texts._word_encoder(bpe_texts.read_definition(path))
+    signs = "aBz'sTreVE19.,-!?<|>/\\\x00\x1c\x7f\u00a0\u0301éÅß "
+    for seed in range(300):
+        text = unbroken(seed, 200, signs) + " <|endoftext|>'S"
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark, path):
     assert bpe_texts.encode_texts(spark.createDataFrame([], "doc_id long, text string"), path).isEmpty()
 
