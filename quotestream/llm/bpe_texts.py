@@ -32,7 +32,7 @@ from quotestream.llm.words import scan_texts
 LONGEST_RUN = 1 << 16
 """Longer runs of characters without white space are cut into parts of this length."""
 
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
 """Distinct words that a worker remembers before it starts afresh."""
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,6 +136,12 @@ def _word_encoder(definition: str) -> Callable[[str], bytes]:
     return encode
 
 
+def _decoded(ids: bytes, library: Library) -> str:
+    numbers = np.frombuffer(ids, "<u4")
+    parts = (numbers[i : i + _IDS_AT_ONCE].tolist() for i in range(0, len(numbers), _IDS_AT_ONCE))
+    return " ".join(library.whole.decode(part, skip_special_tokens=False) for part in parts)
+
+
 def join_halves(left: list[int], right: list[int], ends_word: bool, library: Library) -> list[int]:
     """The tokens of two neighbouring stretches of one word as a whole, from the tokens of each.
 
@@ -192,8 +198,8 @@ def _cut_runs(text: str, longest: int, definition: str) -> Iterator[tuple[int, b
                 word += 1
 
 
-def _encode_long(documents: DataFrame, definition: str, longest: int) -> DataFrame:
-    """``document, ids`` of texts with long runs, whose parts are spread over all tasks.
+def _encode_long(documents: DataFrame, definition: str, longest: int, decode: bool) -> DataFrame:
+    """``document, ids`` (and ``decoded``) of texts with long runs, whose parts are spread over all tasks.
 
     What meets again in one task is the tokens of one document, which was one row before.
     """
@@ -238,36 +244,45 @@ def _encode_long(documents: DataFrame, definition: str, longest: int) -> DataFra
             if following != word:
                 found.append(_as_bytes(join_tree(waiting, _library(shared.value))))
                 waiting = []
-        return pa.table([table["document"].slice(0, 1), pa.array([b"".join(found)], pa.binary())], ["document", "ids"])
+        whole = b"".join(found)
+        texts = [pa.array([_decoded(whole, _library(shared.value))])] if decode else []
+        return pa.table([table["document"].slice(0, 1), pa.array([whole], pa.binary()), *texts], ["document", "ids", "decoded"][: 2 + decode])
 
     row = T.StructField("row", T.StringType())
     numbered = documents.withColumn("row", F.monotonically_increasing_id())
     parts = saved(numbered.mapInArrow(cut, T.StructType([row, document, *fields])), "text-parts")
     spread = parts.repartition(F.xxhash64("row", "part"))
     encoded = spread.mapInArrow(encode, T.StructType([row, document, *fields[:3], T.StructField("plain", T.BooleanType())]))
-    return encoded.groupBy("row").applyInArrow(join, T.StructType([document, fields[2]]))
+    text = [T.StructField("decoded", T.StringType())] if decode else []
+    return encoded.groupBy("row").applyInArrow(join, T.StructType([document, fields[2], *text]))
 
 
-def encode_texts(documents: DataFrame, tokenizer_file: str, carry: Sequence[str] = ("doc_id",), longest_run: int = LONGEST_RUN) -> DataFrame:
+def encode_texts(
+    documents: DataFrame, tokenizer_file: str, carry: Sequence[str] = ("doc_id",), longest_run: int = LONGEST_RUN, decode: bool = False
+) -> DataFrame:
     """``document, ids`` of every document: token ids as little-endian unsigned 32-bit integers.
 
     Ids are those of the tokenizers library for the whole text without added tokens,
     truncation and padding; special strings inside a text become their ids. A null text
     counts as empty and has no ids. Repeated rows have a row each, and an empty table gives
-    none. The ``carry`` columns travel in the struct ``document``.
+    none. The ``carry`` columns travel in the struct ``document``. ``decode`` adds the
+    column of :func:`decode_texts`, made of the ids in the same task.
     """
     definition = read_definition(tokenizer_file)
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         words = _word_encoder(shared.value)
-        return [pa.array((words(text.as_py() or "") for text in texts), pa.binary())]
+        ids = [words(text.as_py() or "") for text in texts]
+        decoded = [pa.array((_decoded(row, _library(shared.value)) for row in ids), pa.string())] if decode else []
+        return [pa.array(ids, pa.binary()), *decoded]
 
+    names = ["ids", "decoded"][: 1 + decode]
     text = F.col("text").cast("string")
     long = F.coalesce((F.length(text) > longest_run) & text.rlike(rf"[^\x20\x09-\x0D]{{{longest_run + 1}}}"), F.lit(False))
     chosen = documents.select(F.struct(*[F.col(f"`{name}`") for name in carry]).alias("document"), text.alias("text"), long.alias("long"))
-    short = scan_texts(chosen.where("not long"), encode, "ids binary", ["document"]).select("document.document", "ids")
-    return short.union(_encode_long(chosen.where("long").select("document", "text"), definition, longest_run))
+    short = scan_texts(chosen.where("not long"), encode, ", ".join(f"{name} {kind}" for name, kind in zip(names, ("binary", "string"), strict=False)), ["document"])
+    return short.select("document.document", *names).union(_encode_long(chosen.where("long").select("document", "text"), definition, longest_run, decode))
 
 
 def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -278,13 +293,9 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _library(shared.value).whole
+        library = _library(shared.value)
         for batch in batches:
-            texts = []
-            for cell in batch.column("ids"):
-                ids = None if cell.as_py() is None else np.frombuffer(cell.as_py(), "<u4")
-                texts.append(None if ids is None else " ".join(
-                    library.decode(ids[i : i + _IDS_AT_ONCE].tolist(), skip_special_tokens=False) for i in range(0, len(ids), _IDS_AT_ONCE)))
+            texts = [None if ids is None else _decoded(ids, library) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
@@ -293,7 +304,7 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     path = tokenizer_file or default_tokenizer_file()
-    both = decode_texts(encode_texts(read_table(spark, folder, "documents"), path), path)
-    return both.select(
+    encoded = encode_texts(read_table(spark, folder, "documents"), path, decode=True)
+    return encoded.select(
         "document.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

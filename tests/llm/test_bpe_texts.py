@@ -30,13 +30,13 @@ def test_whole_texts(spark, path):
     rows = [(i, text, "clash") for i, text in enumerate(texts)]
     frame = spark.createDataFrame([*rows, rows[8], rows[3], (None, "a" * 400, "")], "doc_id long, text string, ids string").repartition(3)
     for longest_run in (64, 1 << 16):
-        encoded = bpe_texts.encode_texts(frame, path, ["doc_id", "ids"], longest_run)
+        encoded = bpe_texts.encode_texts(frame, path, ["doc_id", "ids"], longest_run, decode=True).withColumnRenamed("decoded", "at_once")
         found = bpe_texts.decode_texts(encoded, path).collect()
         assert len(found) == len(texts) + 3
         for row in found:
             ids = library.encode(("a" * 400 if row.document.doc_id is None else texts[row.document.doc_id]) or "", add_special_tokens=False).ids
             assert np.frombuffer(row.ids, "<u4").tolist() == ids
-            assert row.decoded == library.decode(ids, skip_special_tokens=False)
+            assert row.at_once == row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("letters", ["a", "ab", "the", "aeinrst", "!?.", "abcdefghijklmnopqrstuvwxyz"])
