@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quotestream.llm.storage import read_table, saved
 from quotestream.llm.words import scan_texts
@@ -36,7 +37,12 @@ MOST_WORDS = 250_000
 """Distinct words that a worker remembers before it starts afresh."""
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_IDS_AT_ONCE = 1 << 20
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+"""Words of printable ASCII and western letters, whose characters never combine with each other."""
+
+_BYTES = str.maketrans({chr(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)})
+"""How a byte-level vocabulary spells the western letters."""
+
 _FIRST_WINDOW = 8
 _FEW = 64
 
@@ -53,7 +59,9 @@ class Library(NamedTuple):
     special: re.Pattern | None
     special_ids: dict[str, int]
     pieces: regex.Pattern | None
-    """The pieces of a lower-case word in printable ASCII, if the tokenizer changes nothing else in it."""
+    """The pieces of a lower-case word in :data:`_PLAIN` letters, if the tokenizer changes nothing else in it."""
+    tokens: np.ndarray
+    """The text of every token."""
 
 
 def default_tokenizer_file() -> str:
@@ -72,7 +80,7 @@ def read_definition(path: str) -> str:
 
 
 def _piece_pattern(parts: dict) -> regex.Pattern | None:
-    """The tokenizer's own split pattern, if a word in printable ASCII is only put in lower case and split by it."""
+    """The tokenizer's own split pattern, if a word in :data:`_PLAIN` letters is only put in lower case and split by it."""
     steps = (parts["normalizer"] or {}).get("normalizers", [])
     split, *others = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])
     harmless = {"NFC", "Lowercase"}
@@ -94,7 +102,9 @@ def _library(definition: str) -> Library:
     bare = parts | {"normalizer": None, "pre_tokenizer": None, "added_tokens": [], "truncation": None, "padding": None}
     inside = bare | {"model": parts["model"] | {"end_of_word_suffix": None}}
     special = re.compile(f"({'|'.join(map(re.escape, tokens))})") if tokens else None
-    return Library(whole, Tokenizer.from_str(json.dumps(inside)), Tokenizer.from_str(json.dumps(bare)), parts["model"]["end_of_word_suffix"], special, tokens, _piece_pattern(parts))
+    texts = np.array([whole.id_to_token(i) for i in range(max(whole.get_vocab().values()) + 1)], object)
+    ending, suffix = Tokenizer.from_str(json.dumps(bare)), parts["model"]["end_of_word_suffix"]
+    return Library(whole, Tokenizer.from_str(json.dumps(inside)), ending, suffix, special, tokens, _piece_pattern(parts), texts)
 
 
 def _as_bytes(ids: Sequence[int]) -> bytes:
@@ -105,41 +115,42 @@ def _as_bytes(ids: Sequence[int]) -> bytes:
 def _word_encoder(definition: str) -> Callable[[str], bytes]:
     """A function from a text to its ids, which remembers the ids of each distinct word.
 
-    Most words in printable ASCII share their pieces with others ("word", "Word."), and the
-    library merges a piece several times faster than it takes a word apart. So those words
-    are split here; all others go to the library whole.
+    Most words share their pieces with others ("word", "Word."), and the library merges a
+    piece several times faster than it takes a word apart. So plain words are split here;
+    all others go to the library whole.
     """
     words: dict[str, bytes] = {}
     pieces: dict[str, bytes] = {}
     library = _library(definition)
 
-    def learn(known: dict[str, bytes], tokenizer: Tokenizer, new: list[str]) -> None:
-        known.update(zip(new, (_as_bytes(found.ids) for found in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+    def learn(known: dict[str, bytes], new: list[str], tokenizer: Tokenizer, texts: list[str]) -> None:
+        known.update(zip(new, (_as_bytes(found.ids) for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)), strict=True))
 
     def split(word: str) -> bool:
-        return bool(library.pieces) and word.isascii() and word.isprintable() and not (library.special and library.special.search(word))
+        return bool(library.pieces and _PLAIN.fullmatch(word)) and not (library.special and library.special.search(word))
 
     def encode(text: str) -> bytes:
         found = _WORD.findall(text)
-        new = {word for word in found if word not in words}
+        new = set(found).difference(words)
         if len(words) + len(new) > MOST_WORDS:
             words.clear()
             pieces.clear()
             new = set(found)
-        parts = {word: library.pieces.findall(word.lower()) for word in new if split(word)}
+        parts = {word: library.pieces.findall(word.lower()) for word in new if split(word)} if new else {}
         if new:
-            learn(pieces, library.ending, [piece for piece in {piece for row in parts.values() for piece in row} if piece not in pieces])
+            unknown = list({piece for row in parts.values() for piece in row}.difference(pieces))
+            learn(pieces, unknown, library.ending, [piece if piece.isascii() else piece.translate(_BYTES) for piece in unknown])
             words.update((word, b"".join([pieces[piece] for piece in row])) for word, row in parts.items())
-            learn(words, library.whole, [word for word in new if word not in parts])
+            others = [word for word in new if word not in parts]
+            learn(words, others, library.whole, others)
         return b"".join(map(words.__getitem__, found))
 
     return encode
 
 
 def _decoded(ids: bytes, library: Library) -> str:
-    numbers = np.frombuffer(ids, "<u4")
-    parts = (numbers[i : i + _IDS_AT_ONCE].tolist() for i in range(0, len(numbers), _IDS_AT_ONCE))
-    return " ".join(library.whole.decode(part, skip_special_tokens=False) for part in parts)
+    """What the library's ``decode`` makes of ``ids`` without a decoder: the tokens with a blank between them."""
+    return " ".join(library.tokens[np.frombuffer(ids, "<u4")].tolist())
 
 
 def join_halves(left: list[int], right: list[int], ends_word: bool, library: Library) -> list[int]:

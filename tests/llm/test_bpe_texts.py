@@ -53,7 +53,7 @@ def test_halves_join_exactly(path, letters):
 def test_words_in_many_spellings(path):
     library = Tokenizer.from_file(path)
     encode = bpe_texts._word_encoder(bpe_texts.read_definition(path))
-    signs = "aBz'sTreVE19.,-!?<|>/\\\x00\x1c\x7f\u00a0\u0301éÅß "
+    signs = "aBz'sTreVE19.,-!?<|>/\\\x00\x1c\x7f\u00a0\u0301éÅßÄÿ÷ "
     for seed in range(300):
         text = unbroken(seed, 200, signs) + " <|endoftext|>'S"
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
