@@ -34,14 +34,16 @@ from quotestream.operators.diagnostics import (
     stored_key_coverage,
 )
 from quotestream.operators.encoding import encode_messages
+from quotestream.operators.neighbours import with_nearest
 from quotestream.operators.offsets import (
     consumer_lag,
     end_offsets,
     message_count,
+    missing_offset_ranges,
     partition_load,
     unread_message_count,
 )
-from quotestream.operators.prices import daily_bars, daily_top_movers, end_of_day_prices, stale_symbols
+from quotestream.operators.prices import daily_bars, daily_top_movers, end_of_day_prices, quote_in_force, stale_symbols, symbol_betas
 from quotestream.operators.ranking import rank_within
 from quotestream.operators.reports import (
     ingest_report,
@@ -52,6 +54,14 @@ from quotestream.operators.reports import (
     sample_symbols,
     symbol_history_range,
 )
+from quotestream.operators.sampling import weighted_sample
+from quotestream.operators.summaries import (
+    daily_key_summaries,
+    daily_price_summaries,
+    distinct_keys_by_range,
+    price_shifts,
+)
+from quotestream.operators.truncation import complete_truncated
 from quotestream.operators.watchlists import (
     normalized_entries,
     select_watchlist,

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotestream.operators.neighbours import with_nearest
 from quotestream.sources.messages import group_positions
 
+OFFSETS_AT_ONCE = 1_000_000
+
 
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Next read position (greatest offset + 1) of every topic partition holding messages."""
@@ -89,3 +92,18 @@ def unread_message_count(messages: DataFrame, consumer_offsets: DataFrame, group
         F.count(F.when(unread, F.lit(1))).alias("unread"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+def missing_offset_ranges(messages: DataFrame, stretch: int = OFFSETS_AT_ONCE) -> DataFrame:
+    """Every unbroken range of offsets that a topic partition lacks between its lowest and highest message.
+
+    Each message is compared with the one before it. A partition is searched in stretches of
+    ``stretch`` offsets, so a busy one spreads over many tasks.
+    """
+    offset = F.col("offset")
+    places = messages.select("topic", "partition", "offset")
+    found = with_nearest(places, ["topic", "partition"], F.floor(offset / stretch), ["offset"], offset, "_last")
+    first, last = F.col("_last.value") + 1, offset - 1
+    return found.where(first <= last).select(
+        "topic", "partition", first.alias("first_missing"), last.alias("last_missing"), (last - first + 1).alias("n_missing")
+    )

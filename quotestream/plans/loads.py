@@ -20,6 +20,7 @@ from quotestream.plans.common import (
 )
 from quotestream.schema import QUOTE_COLUMNS
 from quotestream.session import unique_name
+from quotestream.sinks.history import QuoteHistory
 from quotestream.sinks.store import QuoteStore, ensure_table as create_quote_table
 from quotestream.sinks.topics import publish, publish_checked
 from quotestream.sources.messages import (
@@ -133,6 +134,14 @@ def ensure_table(spark: SparkSession, folder: str, namespace: str | None = None,
     return second
 
 
+def quote_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every stored quote that the canonical log brought, with the arrivals that opened and closed it."""
+    history = QuoteHistory(spark, f"{new_run(spark, 'quote-history')}/history")
+    history.seed(stored_quotes(spark, folder))
+    history.load(typed_log(spark, folder), number=1)
+    return history.read()
+
+
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every stored quote as a canonical message to a new topic, then read it back typed."""
     topics = f"{new_run(spark, 'publish')}/topics"

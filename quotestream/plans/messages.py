@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotestream import operators as ops
 from quotestream.operators.arrival import pick_arrival
 from quotestream.operators.decoding import decode_messages
+from quotestream.operators.summaries import read_summaries, save_summaries
 from quotestream.plans.common import (
     CONSUMER_OFFSETS,
     POSITIONS,
@@ -139,6 +140,21 @@ def symbol_message_share(spark: SparkSession, folder: str) -> DataFrame:
     return ops.symbol_message_share(typed_log(spark, folder))
 
 
+def distinct_keys_by_day_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct quote keys per topic over 1, 7 and 30 days, from saved daily summaries."""
+    summaries = f"{new_run(spark, 'daily-keys')}/summaries"
+    save_summaries(ops.daily_key_summaries(typed_log(spark, folder, keep=("topic", "timestamp"))), summaries, load=1)
+    return ops.distinct_keys_by_range(read_summaries(spark, summaries))
+
+
+def price_field_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's price fields depart from the seven days before, from saved daily summaries."""
+    summaries = f"{new_run(spark, 'daily-prices')}/summaries"
+    decoded = decode_messages(spread_for_decoding(canonical_log(spark, folder)), "canonical", keep=("timestamp",))
+    save_summaries(ops.daily_price_summaries(ops.conversion_audit(decoded, keep=("timestamp",))), summaries, load=1)
+    return ops.price_shifts(read_summaries(spark, summaries))
+
+
 def message_count(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per topic over both logs."""
     return ops.message_count(both_logs(spark, folder))

@@ -112,6 +112,17 @@ def round_trip_check(spark: SparkSession, folder: str) -> DataFrame:
     return results[0].unionByName(results[1])
 
 
+def size_weighted_sample(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+    """A repeatable sample of stored quotes, likelier the larger the trade, that estimates total traded size."""
+    columns = ["symbol", "last_trade_date_time", "last_trade_size", "stock_index"]
+    return ops.weighted_sample(stored_quotes(spark, folder).select(*columns), "last_trade_size", n)
+
+
+def symbol_beta_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each stored symbol's daily change follows the mean change of its exchange."""
+    return ops.symbol_betas(stored_quotes(spark, folder))
+
+
 # Reference SQL (DuckDB, over the tables registered as views under their names).
 
 TABLE_SCAN_SQL = """
@@ -195,3 +206,15 @@ SELECT symbol, latest_trade, age // 1000000 AS age_seconds FROM (
     FROM stock_quotes GROUP BY symbol)
 WHERE age > 259200000000
 """
+
+SYMBOL_BETA_SQL = """
+WITH moves AS (
+    SELECT stock_index, symbol, CAST(last_trade_date_time AT TIME ZONE 'UTC' AS DATE) AS d,
+           arg_max(change_percent, last_trade_date_time) AS move
+    FROM stock_quotes WHERE isfinite(change_percent) AND stock_index IS NOT NULL GROUP BY ALL),
+both_moves AS (SELECT *, avg(move) OVER (PARTITION BY stock_index, d) AS exchange_move FROM moves)
+SELECT symbol, stock_index, count(*) AS n_days,
+       CASE WHEN min(exchange_move) < max(exchange_move)
+            THEN covar_pop(move, exchange_move) / var_pop(exchange_move) END AS beta
+FROM both_moves GROUP BY symbol, stock_index HAVING count(*) >= 20
+"""

@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream import operators as ops
+from quotestream.functions import utc_date
 from quotestream.operators.decoding import decode_messages, type_quotes
-from quotestream.plans.common import CANONICAL_LOG, VERBOSE_LOG, canonical_log, new_run, seeded_store
+from quotestream.plans.common import CANONICAL_LOG, FEED_RESPONSES, VERBOSE_LOG, WATCHLISTS, canonical_log, new_run, seeded_store, typed_log
 from quotestream.sinks.store import QuoteStore
 from quotestream.sources.messages import stream_messages
-from quotestream.streaming import ingest_available, preview_batches, current_groups, run_until_stopped, running_aggregate, running_changes
+from quotestream.sources.tables import read_table
+from quotestream.streaming import (
+    current_groups,
+    ingest_available,
+    preview_batches,
+    report_undelivered,
+    run_until_stopped,
+    running_aggregate,
+    running_changes,
+)
 
 # Seconds the bounded run may take before it is stopped and fails; other jobs run to their end.
 RUN_TIMEOUT = 900.0
@@ -138,18 +148,54 @@ def stream_latest_trade_time(spark: SparkSession, folder: str) -> DataFrame:
     return _running(spark, aggregated, "stream-latest")
 
 
-def stream_hourly_price_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Running lowest and highest price per symbol and UTC hour of trade; late messages still count."""
-    typed = type_quotes(decode_messages(_canonical_stream(spark, folder), "canonical", keep=("topic", "partition", "offset")))
+def hourly_price_range(messages: DataFrame, run: str) -> DataFrame:
+    """Lowest and highest price per symbol and UTC hour of trade in all messages that ``run`` has seen.
+
+    A later start on the same ``run`` goes on where the last one stopped.
+    """
+    typed = type_quotes(decode_messages(messages, "canonical", keep=("topic", "partition", "offset")))
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("last_trade_date_time") / 3600) * 3600)
     aggregated = typed.groupBy("symbol", hour.alias("window_start")).agg(
         F.min("last_trade_price").alias("low_price"),
         F.max("last_trade_price").alias("high_price"),
         F.count(F.lit(1)).alias("n_messages"),
     )
-    run = new_run(spark, "stream-hourly")
     run_until_stopped(running_changes(aggregated, f"{run}/changes", f"{run}/checkpoint"))
-    return current_groups(spark.read.parquet(f"{run}/changes"), ["symbol", "window_start"])
+    return current_groups(messages.sparkSession.read.parquet(f"{run}/changes"), ["symbol", "window_start"])
+
+
+def stream_hourly_price_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Running lowest and highest price per symbol and UTC hour of trade; late messages still count."""
+    return hourly_price_range(_canonical_stream(spark, folder), new_run(spark, "stream-hourly"))
+
+
+def watchlist_alerts(messages: DataFrame, watchlists: DataFrame, run: str, percent: float = 3.0) -> DataFrame:
+    """Alerts for watched symbols that moved by ``percent`` or more, raised with the micro-batch that brings the move.
+
+    A later start on the same ``run`` goes on where the last one stopped. Late messages count on
+    their own trade date, so a day's first move and greatest move can still change.
+    """
+    typed = type_quotes(decode_messages(messages, "canonical", keep=("topic", "partition", "offset")))
+    moved = typed.where(F.abs("change_percent") >= percent)
+    entries = ops.normalized_entries(watchlists).select("list_name", F.col("symbol").alias("_symbol"), "exchange")
+    watched = (F.col("symbol") == F.col("_symbol")) & (F.col("exchange").isNull() | (F.col("exchange") == F.col("stock_index")))
+    alerts = moved.join(entries, watched).groupBy("list_name", "symbol", utc_date(F.col("last_trade_date_time")).alias("trade_date"))
+    alerts = alerts.agg(F.min("last_trade_date_time").alias("first_moved_at"), F.max(F.abs("change_percent")).alias("max_move"))
+    run_until_stopped(running_changes(alerts, f"{run}/alerts", f"{run}/checkpoint"))
+    return current_groups(messages.sparkSession.read.parquet(f"{run}/alerts"), ["list_name", "symbol", "trade_date"])
+
+
+def watchlist_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per watchlist, symbol and trade date for moves of three percent or more in the canonical stream."""
+    watchlists = read_table(spark, folder, WATCHLISTS)
+    return watchlist_alerts(_canonical_stream(spark, folder), watchlists, new_run(spark, "watchlist-alerts"))
+
+
+def stream_undelivered_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured feed quotes that no canonical message delivers within ten minutes of the trade."""
+    quotes = ops.map_feed_fields(ops.unpack_responses(read_table(spark, folder, FEED_RESPONSES)))
+    messages = typed_log(spark, folder, keep=("timestamp",))
+    return report_undelivered(spark, quotes, messages, new_run(spark, "undelivered"))
 
 
 def preview_stream(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:

@@ -1,5 +1,6 @@
 """Writers: message topics (Kafka or archived topic folders) and the stored quote table."""
 
+from quotestream.sinks.history import QuoteHistory
 from quotestream.sinks.store import (
     QuoteStore,
     ensure_table,
@@ -9,6 +10,7 @@ from quotestream.sinks.store import (
 from quotestream.sinks.topics import publish, publish_checked
 
 __all__ = [
+    "QuoteHistory",
     "QuoteStore",
     "ensure_table",
     "reconcile_table",

@@ -1,11 +1,13 @@
 """Structured Streaming jobs over message logs.
 
-No watermark is used anywhere: late quotes are accepted whatever their age, and a
+Ingest uses no watermark: late quotes are accepted whatever their age, and a
 watermark would silently drop them. Deduplication therefore happens
-against the stored table inside ``foreachBatch`` rather than in operator state, and
-the only operator state kept is that of small running aggregates.
+against the stored table inside ``foreachBatch`` rather than in operator state, which
+holds only running aggregates. The one exception is the search for undelivered quotes,
+whose streams come in order of time.
 """
 
+from quotestream.streaming.delivery import report_undelivered, undelivered
 from quotestream.streaming.ingestion import ingest, ingest_available, run_until_stopped
 from quotestream.streaming.running import current_groups, running_aggregate, running_changes
 from quotestream.streaming.preview import preview, preview_batches
@@ -19,4 +21,6 @@ __all__ = [
     "running_changes",
     "preview",
     "preview_batches",
+    "report_undelivered",
+    "undelivered",
 ]

@@ -29,10 +29,11 @@ def preview_batches(stream: DataFrame, folder: str, checkpoint: str, n: int = 10
     shown = stream.select("topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.limit(n)
+        part = f"{folder}/batch_id={batch_id}"
+        batch.limit(n).write.mode("overwrite").parquet(part)
         print(f"-- micro-batch {batch_id}")
-        first.show(n, truncate=120)
-        first.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        # Printed from what was kept: taking the first records again could give others.
+        batch.sparkSession.read.schema(batch.schema).parquet(part).show(n, truncate=120)
 
     writer = shown.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
