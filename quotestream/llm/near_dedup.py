@@ -32,12 +32,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream.llm.graph import components
+from quotestream.llm.pieces import forget_pieces
 from quotestream.llm.storage import read_table, saved
 from quotestream.llm.words import SPACED, hash_words, mix, shingle_sets, text_chunks
 
 BANDS, BAND_REGISTERS = 32, 4
 REGISTERS = BANDS * BAND_REGISTERS
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS, BLOCK_BYTES = 512, 8 << 20
 _SCALE, _RATE, _LAST = 1.001, 20.0, 2**16 - 1
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -98,6 +99,7 @@ def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
     """Set size, fingerprint, registers and band keys of every document; empty sets have no bands."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_pieces()
         for batch in batches:
             sizes, prints, registers, bands = [], [], [], []
             for _, members in _sets(batch, shingle_words):
@@ -188,13 +190,18 @@ def _tiles(members: DataFrame, contents: DataFrame) -> DataFrame:
 
     ``members`` are ``doc_id, family, component``, and ``contents`` adds ``content`` to each ``doc_id``.
     """
-    sizes = members.groupBy("family", "component").count()
-    main = sizes.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.sum("count").alias("size"), F.max("count").alias("inside"))
-    main = main.where("size > inside").withColumn("outside", F.col("size") - F.col("inside"))
-    members = saved(members.join(main, "family"), "families")
-
-    def block(count: str) -> Column:
-        return F.ceil(F.col(count) / BLOCK_DOCUMENTS).cast("int")
+    # A document's share of a block: long ones take more of it.
+    share = F.greatest(F.octet_length("content") / F.lit(float(BLOCK_BYTES)), F.lit(1 / BLOCK_DOCUMENTS))
+    members = members.join(contents.select("doc_id", share.alias("share")), "doc_id")
+    sizes = members.groupBy("family", "component").agg(F.count("*").alias("count"), F.sum("share").alias("share"))
+    greatest = F.struct("count", "component")
+    main = sizes.groupBy("family").agg(
+        F.max_by("component", greatest).alias("main"), F.sum("share").alias("size"), F.max_by("share", greatest).alias("inside"), F.count("*").alias("components"))
+    main = main.where("components > 1").select("family", "main", "size", (F.col("size") - F.col("inside")).alias("outside"))
+    members = saved(members.drop("share").join(main, "family"), "families")
+
+    def block(share: str) -> Column:
+        return F.greatest(F.ceil(F.round(share, 6)), F.lit(1)).cast("int")
 
     def its_block(count: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), block(count)).cast("int")

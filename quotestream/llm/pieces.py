@@ -14,12 +14,13 @@ import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quotestream.llm.words import powers, text_chunks
+from quotestream.llm.words import hash_runs, text_chunks
 
 MOST_PIECES = 3_000_000
 """Distinct pieces that a worker remembers before it starts afresh."""
@@ -96,11 +97,7 @@ def split_pieces(texts: pa.Array, special: tuple[str, ...] = ()) -> Iterator[Pie
         _join_endings(text, codes, kinds, begins, offsets, fresh)
         borders = np.flatnonzero(begins)
         starts = borders[:-1]
-        if len(starts):
-            up, down = powers(len(codes))
-            hashes = np.add.reduceat((codes + np.uint64(77)) * up, starts) * down[starts]
-        else:
-            hashes = np.zeros(0, np.uint64)
+        hashes = hash_runs(codes + np.uint64(77), starts) if len(starts) else np.zeros(0, np.uint64)
         yield Pieces(text, starts, borders[1:], hashes, np.searchsorted(starts, offsets))
 
 
@@ -119,14 +116,28 @@ def _join_endings(text: str, codes: np.ndarray, kinds: np.ndarray, begins: np.nd
                 begins[at + 1 + size] = True
 
 
+_stores: WeakSet[PieceStore] = WeakSet()
+
+
+def forget_pieces() -> None:
+    """Free what all stores of this worker remember.
+
+    Workers serve one job after another. A job that needs memory itself calls this, so that
+    it doesn't carry along the pieces of an earlier one.
+    """
+    for store in _stores:
+        store.forget()
+
+
 class PieceStore:
     """Numbers for every distinct piece, computed once per worker: token ids, or counts for each prefix."""
 
     def __init__(self, compute: Callable[[list[str]], list[np.ndarray]], kind: type) -> None:
         self._compute, self._kind = compute, kind
-        self._forget()
+        self.forget()
+        _stores.add(self)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._keys, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._offsets, self._values, self._used = np.zeros(1, np.int64), np.zeros(1 << 16, self._kind), 0
 
@@ -134,7 +145,7 @@ class PieceStore:
         """``(values, first, size)``: piece ``i`` has ``values[first[i] : first[i] + size[i]]``."""
         unique, sample, inverse = np.unique(pieces.hashes, return_index=True, return_inverse=True)
         if len(self._keys) + len(unique) > max(MOST_PIECES, 2 * len(unique)):
-            self._forget()
+            self.forget()
         at = np.searchsorted(self._keys, unique)
         new = np.ones(len(unique), bool)
         inside = at < len(self._keys)

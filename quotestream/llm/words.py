@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _U64 = np.uint64
-_BASE = 0x9E3779B97F4A7C15 | 1
+_PLACE = _U64(0x9E3779B97F4A7C15)
 _WHITE_SPACE = [0x20, *range(0x09, 0x0E)]
 
 
@@ -52,20 +52,6 @@ ALPHANUMERIC = _alphabet([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 ALPHANUMERIC.in_word[65:91] = True
 ALPHANUMERIC.value[65:91] = ALPHANUMERIC.value[97:123]
 
-_powers = {"up": np.ones(1, _U64), "down": np.ones(1, _U64)}
-
-
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
-    if len(_powers["up"]) < n:
-        size = max(n, 1 << 20)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            row = np.full(size, base, _U64)
-            row[0] = 1
-            _powers[name] = np.cumprod(row, dtype=_U64)
-    return _powers["up"][:n], _powers["down"][:n]
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     x = (x ^ (x >> _U64(30))) * _U64(0xBF58476D1CE4E5B9)
@@ -73,6 +59,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
+def hash_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash for each run of ``values``, from one of ``starts`` up to the next; zeros don't count.
+
+    Each value is spread together with its place in the run before they are summed. A sum of
+    powers would give regular runs, such as the Thue-Morse sequence and its inverse, one hash.
+    """
+    values = values[starts[0] :]
+    starts = starts - starts[0]
+    place = np.arange(len(values), dtype=_U64) - np.repeat(starts.astype(_U64), np.diff(starts, append=len(values)))
+    spread = mix(values + (place + _U64(1)) * _PLACE)
+    spread[values == 0] = 0
+    return mix(np.add.reduceat(spread, starts))
+
+
 def text_chunks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, end row, bytes, text offsets)`` of runs of whole texts of about ``max_bytes``.
 
@@ -107,9 +107,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet) -> Wor
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(np.zeros(0, _U64), bounds)
-    up, down = powers(len(data))
-    hashes = np.add.reduceat(alphabet.value[data] * up, starts) * down[starts]
-    return Words(mix(hashes), bounds)
+    return Words(hash_runs(alphabet.value[data], starts), bounds)
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -202,3 +202,37 @@ def test_texts_without_letters_have_no_language(spark, documents):
     odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "")], "doc_id long, text string")
     for models in (empty, language_id.learn_models(documents)):
         assert {(row.lang_pred, row.accepted) for row in language_id.judge_languages(odd, models).collect()} == {("und", False)}
+
+
+def alternating(bits: int, letters: str) -> str:
+    """The Thue-Morse sequence in two letters, whose sums of powers don't depend on which letter comes first."""
+    return "".join(letters[i.bit_count() % 2] for i in range(1 << bits))
+
+
+def test_regular_words_stay_apart(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [alternating(10, "ab"), alternating(10, "ba")]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    counted = rows_by_id(token_counts.count_tokens(frame, path))
+    assert [counted[i].n_tokens for i in (0, 1)] == [len(Tokenizer.from_file(path).encode(text).ids) for text in texts]
+    assert all(row.kept for row in near_dedup.near_duplicates(frame).collect())
+    found = decontamination.benchmark_overlap(frame, spark.createDataFrame([(1, texts[0])], "item_id long, text string"))
+    assert {row.document.doc_id: len(row.runs) for row in found.collect()} == {0: 1, 1: 0}
+
+
+@pytest.mark.parametrize("size", [1, 20_000])
+def test_blocks_with_long_texts(spark, monkeypatch, size):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", size)
+    base = prose(200, 300).split()
+    rows = [(i, " ".join(base[: 300 - 4 * i] + prose(300 + i, 4 * i).split())) for i in range(40)]
+    texts = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, text in rows for w in [text.split()]}
+    group = {i: i for i in texts}
+    for _ in texts:
+        for a in texts:
+            for b in texts:
+                if 100 * len(texts[a] & texts[b]) >= 80 * len(texts[a] | texts[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = rows_by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: row.component_id for i, row in found.items()} == group
