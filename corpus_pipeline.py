@@ -20,8 +20,15 @@ from quotestream.session import run_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like one of the languages labelled in them."""
-    return judge_languages(docs, learn_models(docs), docs.columns).where("accepted").select("document.*")
+    """Documents that read like one of the languages labelled in them.
+
+    Texts that are null or have no letters go, and so do noise and other languages. Repeated rows
+    are judged alike. Without any labelled text there is nothing to compare with, and all stay.
+    """
+    models = learn_models(docs)
+    if not models.models:
+        return docs
+    return judge_languages(docs, models, docs.columns).where("accepted").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
