@@ -135,6 +135,9 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     def side(x: str) -> DataFrame:
         return sketches.select(F.col("doc_id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}"))
 
+    # Saved ids have a known size, so few of them reach every task by broadcast and the other sketches stay where they are.
+    ids = saved(pairs.select("a").union(pairs.select("b")).distinct(), "paired")
+    sketches = sketches.join(ids, F.col("doc_id") == F.col("a"), "left_semi")
     fits = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
     return pairs.join(side("a"), "a").join(side("b"), "b").where(fits).select("a", "b", "ra", "rb", "na", "nb").mapInArrow(keep, "a long, b long")
 
@@ -286,14 +289,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     shingles and no links. A row without ``doc_id`` is never linked, has no ``component_id``
     and is kept. Rows that repeat a ``doc_id`` must repeat its text; each is returned.
     """
-    sketches = saved(sketch_documents(documents, shingle_words), "sketches")
+    sketches = saved(sketch_documents(documents, shingle_words).withColumn("row", F.monotonically_increasing_id()), "sketches")
     filled = sketches.where("doc_id is not null and n_shingles > 0")
-    classes = saved(filled.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "classes")
-    chosen = filled.join(classes, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
-    chosen = saved(chosen.drop("fingerprint"), "representatives")
+    least = F.min(F.struct("doc_id", "row"))
+    classes = saved(filled.groupBy("fingerprint").agg(least.alias("least")).select("fingerprint", "least.doc_id", "least.row"), "classes")
+    chosen = filled.join(classes.select("row"), "row", "left_semi")
+    chosen = saved(chosen.drop("fingerprint", "row"), "representatives")
+    classes = classes.select("fingerprint", F.col("doc_id").alias("first"))
     entries = chosen.select("doc_id", F.explode("bands").alias("bucket"))
 
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
+    shared = saved(shared, "shared-buckets")
     crowded = saved(entries.join(shared, "bucket"), "buckets")
     pairs = crowded.where("doc_id > lowest").select(F.col("lowest").alias("a"), F.col("doc_id").alias("b")).distinct()
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
