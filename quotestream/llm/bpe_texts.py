@@ -33,8 +33,8 @@ from quotestream.llm.words import scan_texts
 LONGEST_RUN = 1 << 16
 """Longer runs of characters without white space are cut into parts of this length."""
 
-MOST_WORDS = 250_000
-"""Distinct words that a worker remembers before it starts afresh."""
+MOST_WORDS, MOST_PIECES = 250_000, 600_000
+"""Distinct words, and pieces of words, that a worker remembers before it starts afresh."""
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -134,8 +134,9 @@ def _word_encoder(definition: str) -> Callable[[str], bytes]:
         new = set(found).difference(words)
         if len(words) + len(new) > MOST_WORDS:
             words.clear()
-            pieces.clear()
             new = set(found)
+            if len(pieces) > MOST_PIECES:
+                pieces.clear()
         parts = {word: library.pieces.findall(word.lower()) for word in new if split(word)} if new else {}
         if new:
             unknown = list({piece for row in parts.values() for piece in row}.difference(pieces))
