@@ -14,7 +14,8 @@ def spread_over_cores(frame: DataFrame, *columns: str) -> DataFrame:
     A table of a few large files can scan as fewer tasks than there are cores, which
     leaves cores idle in CPU-bound work such as JSON parsing. A frame with at least as
     many partitions as cores (the normal case on a cluster) is returned unchanged,
-    without a shuffle; so is a streaming frame.
+    without a shuffle; so is a streaming frame. Give it a plain scan: counting the
+    partitions of a frame with joins would run them.
     """
     if frame.isStreaming:
         return frame

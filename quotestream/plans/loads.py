@@ -95,8 +95,8 @@ def _verbose_load(spark: SparkSession, folder: str, tie: str, job: str) -> DataF
     print("messages per topic: " + ", ".join(f"{r['topic']}={r['n']}" for r in counts))
     store = seeded_store(spark, folder, run)
     positions = group_positions(read_table(spark, folder, CONSUMER_OFFSETS), LOADER_GROUP)
-    batch = messages_before(messages_since(log, positions), bounds)
-    flagged = split_good_and_bad(spread_for_decoding(batch), "verbose", keep=POSITIONS).persist()
+    batch = messages_before(messages_since(spread_for_decoding(log), positions), bounds)
+    flagged = split_good_and_bad(batch, "verbose", keep=POSITIONS).persist()
     try:
         bad = flagged.where(F.col("reason").isNotNull()).select(*POSITIONS, "reason", "raw")
         bad.write.parquet(f"{run}/rejected")

@@ -27,6 +27,7 @@ CASES = [
     ("end_of_day_prices", stored.end_of_day_prices, stored.END_OF_DAY_PRICES_SQL),
     ("daily_top_movers", stored.daily_top_movers, stored.DAILY_TOP_MOVERS_SQL),
     ("stale_symbols", stored.stale_symbols, stored.STALE_SYMBOLS_SQL),
+    ("symbol_beta_by_exchange", stored.symbol_beta_by_exchange, stored.SYMBOL_BETA_SQL),
     ("watchlist_latest_quotes", stored.watchlist_latest_quotes, stored.WATCHLIST_LATEST_QUOTES_SQL),
 ]
 
