@@ -2,7 +2,8 @@
 
 A URL that no rule fits is judged by its words. All terms are found in one pass with an
 Aho-Corasick automaton, and count only between boundaries, so ``sex`` does not hit ``essex``.
-One strict term, or several distinct soft ones, block the page.
+One strict term, or several distinct soft ones, block the page. Everyday words such as ``free``
+and ``download`` never do so among themselves: one of the soft terms must be a telling one.
 """
 
 from __future__ import annotations
@@ -35,17 +36,21 @@ STRICT_TERMS = tuple("""
 """.split())
 """Terms of adult, gambling, pharmacy, piracy and spam pages that block a page on their own."""
 
-SOFT_TERMS = tuple("""
-    adult adults amateur anal babes bikini boobs busty cam cams dating erotic erotica escort explicit fetish fuck
-    girls hardcore horny hot hookup kinky lesbian lingerie lust mature naked naughty nude nudity orgasm orgy penis
-    pussy sex sexual sexy singles slut sluts strip stripper swingers teen teens tits vagina voyeur webcam baccarat
-    bet bets betting bingo blackjack bonus bookmaker bookmakers casino casinos craps deposit gamble gambling
-    jackpot jackpots lottery lotto odds poker roulette slot slots wager win winner winning ambien cialis drugs
-    levitra meds pharmacy phentermine pill pills prescription steroids tramadol valium viagra xanax crack cracked
-    cracks download downloads free hack hacks leaked pirate pirated serial serials torrent torrents unlocked
-    backlinks cash cheap clickbait discount farm followers loan loans payday replica rich spam spammer traffic
+TELLING_TERMS = tuple("""
+    anal babes boobs busty erotic erotica escort explicit fetish fuck hookup horny kinky naked naughty nude nudity
+    orgasm orgy penis pussy sex sexy slut sluts stripper swingers tits vagina voyeur baccarat bet bets betting
+    blackjack bookmaker bookmakers casino casinos craps gamble gambling jackpot jackpots poker roulette slots wager
+    ambien cialis levitra phentermine tramadol valium viagra xanax crack cracked cracks pirated backlinks payday
 """.split())
-"""Terms that also occur on harmless pages; several different ones block."""
+"""Soft terms that harmless pages seldom use; one alone does not block."""
+
+EVERYDAY_TERMS = tuple("""
+    adult adults amateur bikini cam cams dating girls hardcore hot lesbian lingerie lust mature sexual singles strip
+    teen teens webcam bingo bonus deposit lottery lotto odds slot win winner winning drugs meds pharmacy pill pills
+    prescription steroids download downloads free hack hacks leaked pirate replica serial serials torrent torrents
+    unlocked cash cheap clickbait discount farm followers loan loans rich spam spammer traffic
+""".split())
+"""Soft terms that harmless pages use as well; they count only beside a telling one."""
 
 SOFT_HITS = 2
 
@@ -68,23 +73,32 @@ HOST_RULES = (
 
 
 @cache
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...], soft_hits: int) -> ahocorasick.Automaton:
+def _automaton(strict: tuple[str, ...], telling: tuple[str, ...], everyday: tuple[str, ...]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for terms, weight in ((soft, 1), (strict, soft_hits)):
+    for kind, terms in (("everyday", everyday), ("telling", telling), ("strict", strict)):
         for term in terms:
-            automaton.add_word(term.lower(), (term.lower(), weight))
+            automaton.add_word(term.lower(), (term.lower(), kind))
     automaton.make_automaton()
     return automaton
 
 
-def term_weight(url: str, strict: tuple[str, ...] = STRICT_TERMS, soft: tuple[str, ...] = SOFT_TERMS, soft_hits: int = SOFT_HITS) -> int:
-    """Summed weight of the distinct terms of ``url``; a strict term weighs as much as ``soft_hits`` soft ones."""
+def term_weight(
+    url: str, strict: tuple[str, ...] = STRICT_TERMS, telling: tuple[str, ...] = TELLING_TERMS,
+    everyday: tuple[str, ...] = EVERYDAY_TERMS, soft_hits: int = SOFT_HITS,
+) -> int:
+    """Summed weight of the distinct terms of ``url``.
+
+    A strict term weighs as much as ``soft_hits`` soft ones. Without a strict or telling term,
+    everyday ones weigh nothing.
+    """
     url, found = url.lower(), {}
-    for last, (term, weight) in _automaton(strict, soft, soft_hits).iter(url):
+    for last, (term, kind) in _automaton(strict, telling, everyday).iter(url):
         first = last - len(term) + 1
         if not url[first - 1 : first].isalnum() and not url[last + 1 : last + 2].isalnum():
-            found[term] = weight
-    return sum(found.values())
+            found[term] = kind
+    if set(found.values()) <= {"everyday"}:
+        return 0
+    return sum(soft_hits if kind == "strict" else 1 for kind in found.values())
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -95,16 +109,19 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = HOST_RULES,
-    strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS, soft_hits: int = SOFT_HITS,
+    pages: DataFrame, rules: Sequence[Rule] = HOST_RULES, strict: Sequence[str] = STRICT_TERMS,
+    telling: Sequence[str] = TELLING_TERMS, everyday: Sequence[str] = EVERYDAY_TERMS, soft_hits: int = SOFT_HITS,
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, weight`` of every row of ``pages``.
 
     ``rule`` names the longest fitting rule (host and path), or is null; then ``verdict`` is
-    ``block`` when the vocabulary's ``weight`` reaches ``soft_hits``. A null URL is allowed.
+    ``block`` when the vocabulary's ``weight`` reaches ``soft_hits``. A null URL is allowed. Every
+    row is judged by itself, so repeated rows get equal verdicts.
     """
+    terms = tuple(strict), tuple(telling), tuple(everyday)
+
     def weigh(urls: pa.Array) -> list[pa.Array]:
-        return [pa.array([term_weight(url or "", tuple(strict), tuple(soft), soft_hits) for url in urls.to_pylist()], pa.int32())]
+        return [pa.array([term_weight(url or "", *terms, soft_hits) for url in urls.to_pylist()], pa.int32())]
 
     judged = scan_texts(pages.select("page_id", F.col("url").alias("text")), weigh, "weight int", ["page_id", "text"])
     host, path = host_and_path(F.col("document.text"))

@@ -176,7 +176,9 @@ def test_urls(spark):
 
 @pytest.mark.parametrize(("url", "unwanted"), [
     ("x://roulette-bonus.org/", True), ("x://www.casino-win.org/", True), ("x://a.org/buy-viagra", True),
-    ("x://cheap-pills.org/", True), ("x://a.org/torrent/cracked", True), ("x://link-farm.org/", True), ("x://a.org/adult-education", False), ("x://pharmacy.org/", False)])
+    ("x://cheap-pills.org/", True), ("x://a.org/torrent/cracked", True), ("x://link-farm.org/", True), ("x://a.org/adult-education", False), ("x://pharmacy.org/", False),
+    ("x://a.org/free-download/editor", False), ("x://a.org/teen/girls-basketball", False), ("x://a.org/loans/cash-isa", False),
+    ("x://a.org/drugs/prescription", False), ("x://a.org/download/torrent", False), ("x://a.org/lottery-winner", False)])
 def test_unwanted_addresses(url, unwanted):
     assert (url_filter.term_weight(url) >= url_filter.SOFT_HITS) == unwanted
 
