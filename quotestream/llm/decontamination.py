@@ -2,11 +2,11 @@
 
 Of every six consecutive five-word shingles only the smallest hash is a fingerprint. Two texts
 that share ten consecutive words share such a window, and therefore a fingerprint, so looking
-up a third of all shingles misses nothing. Each shared fingerprint is extended to the longest
-common run of words around it. Items shorter than ten words are looked up whole.
+up a third of all shingles misses nothing. Each shared fingerprint is extended to the windows of
+ten words that hold it, which are looked up whole. Items shorter than ten words are one window each.
 
-The benchmark is indexed in blocks of a bounded number of words. One block is broadcast at a
-time and joined to the fingerprints of all documents where they are read, so documents are
+The benchmark is indexed in blocks of a bounded number of words. One block is collected and broadcast
+at a time and joined to the fingerprints of all documents where they are read, so documents are
 never shuffled; a benchmark of several blocks takes one pass over the documents for each.
 """
 
@@ -28,20 +28,24 @@ from quotestream.llm.words import ALPHANUMERIC, hash_words, scan_texts, shingles
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 BLOCK_WORDS = 4_000_000
-"""Words of benchmark text in one broadcast block: 32 MB of hashes, and as much again for the index at most."""
+"""Words and ids of benchmark texts in one broadcast block: up to 80 MB of windows and fingerprints."""
 
 _FIELDS = "n_words long, runs array<array<long>>, items array<long>"
 
 
+class Windows(NamedTuple):
+    """Distinct windows of one length: their sorted hashes, and beside each an item that holds it."""
+
+    hashes: np.ndarray
+    items: np.ndarray
+
+
 class Index(NamedTuple):
-    """One block of benchmark items: their words, and where each fingerprint or short item lies."""
+    """One block of distinct benchmark texts: the ids of each, all fingerprints, and windows by their length."""
 
-    ids: np.ndarray
-    words: np.ndarray
-    bounds: np.ndarray
+    ids: list[list[int]]
     prints: np.ndarray
-    places: np.ndarray
-    short: dict[int, tuple[np.ndarray, np.ndarray]]
+    windows: dict[int, Windows]
 
 
 def fingerprints(hashes: np.ndarray) -> np.ndarray:
@@ -59,60 +63,60 @@ def fingerprints(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(highest == hashes)
 
 
-def build_index(ids: Sequence[int], items: Sequence[np.ndarray]) -> Index:
-    """Index items given as arrays of word hashes."""
+def build_index(ids: list[list[int]], items: Sequence[np.ndarray]) -> Index:
+    """Index items given as arrays of word hashes, each with the ids it goes by."""
     bounds = np.concatenate([[0], np.cumsum([len(item) for item in items])]).astype(np.int64)
     words = np.concatenate([np.zeros(0, np.uint64), *items])
     runs = shingles(words, SHINGLE_WORDS)
-    places = fingerprints(runs)
-    places = places[np.argsort(runs[places], kind="stable")]
-    lengths = np.diff(bounds)
-    short = {}
-    for size in np.unique(lengths[(lengths > 0) & (lengths < WINDOW_WORDS)]).tolist():
+    lengths = np.minimum(np.diff(bounds), WINDOW_WORDS)
+    windows = {}
+    for size in np.unique(lengths[lengths > 0]).tolist():
         which = np.flatnonzero(lengths == size)
-        whole = shingles(words, size)[bounds[which]]
-        order = np.argsort(whole, kind="stable")
-        short[size] = (whole[order], which[order])
-    return Index(np.array(ids, object), words, bounds, runs[places], places, short)
+        counts = np.diff(bounds)[which] - size + 1
+        holders = np.repeat(which, counts)
+        starts = np.arange(counts.sum()) + np.repeat(bounds[which] - np.cumsum(counts) + counts, counts)
+        hashes = shingles(words, size)[starts]
+        order = np.lexsort((holders, hashes))
+        hashes, holders = hashes[order], holders[order]
+        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (holders[1:] != holders[:-1])])
+        windows[size] = Windows(hashes[new], holders[new].astype(np.int32))
+    return Index(ids, np.unique(runs[fingerprints(runs)]), windows)
+
+
+def _among(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are among the sorted ones."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), bool)
+    return sorted_keys[np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)] == keys
+
+
+def shared_windows(index: Index, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(size, starts, hashes)`` of the windows that the texts at ``bounds`` share with items, by window length."""
+    for size, windows in index.windows.items():
+        hashes = shingles(words, size)
+        if size == WINDOW_WORDS:
+            runs = shingles(words, SHINGLE_WORDS)
+            chosen = fingerprints(runs)
+            chosen = chosen[_among(index.prints, runs[chosen])]
+            around = np.unique(chosen[:, None] - np.arange(WINDOW_WORDS - SHINGLE_WORDS + 1))
+            starts = around[(around >= 0) & (around < len(hashes))]
+        else:
+            starts = np.arange(len(hashes))
+        starts = starts[starts + size <= bounds[np.searchsorted(bounds, starts, "right")]]
+        starts = starts[_among(windows.hashes, hashes[starts])]
+        yield size, starts, hashes[starts]
 
 
-def _matches(sorted_keys: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int]]:
-    """``(i, j)`` for every ``keys[i]`` equal to ``sorted_keys[j]``."""
-    if not len(sorted_keys):
-        return
-    first = np.searchsorted(sorted_keys, keys)
-    found = np.flatnonzero(sorted_keys[np.minimum(first, len(sorted_keys) - 1)] == keys)
-    last = np.searchsorted(sorted_keys, keys[found], "right")
-    for i, a, b in zip(found.tolist(), first[found].tolist(), last.tolist(), strict=True):
-        for j in range(a, b):
-            yield i, j
+def holders(windows: Windows, hashes: np.ndarray) -> np.ndarray:
+    """The distinct items that hold any of the windows."""
+    hashes = np.unique(hashes)
+    first, last = (np.searchsorted(windows.hashes, hashes, side) for side in ("left", "right"))
+    sizes = last - first
+    return np.unique(windows.items[np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)])
 
 
-def common_runs(index: Index, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """``(start, end, item)`` of every run of words of the texts at ``bounds`` that holds a window of an item."""
-    runs = shingles(words, SHINGLE_WORDS)
-    chosen = fingerprints(runs)
-    reached: dict[int, int] = {}
-    for i, j in _matches(index.prints, runs[chosen]):
-        at, place = int(chosen[i]), int(index.places[j])
-        if reached.get(place - at, -1) > at:
-            continue
-        text, item = (int(np.searchsorted(b, x, "right")) - 1 for b, x in ((bounds, at), (index.bounds, place)))
-        back = min(at - bounds[text], place - index.bounds[item])
-        ahead = min(bounds[text + 1] - at, index.bounds[item + 1] - place)
-        differs = np.flatnonzero(words[at - back : at + ahead] != index.words[place - back : place + ahead]) - back
-        start = at + int(max(differs[differs < 0], default=-back - 1)) + 1
-        end = at + int(min(differs[differs >= 0], default=ahead))
-        if end - start >= WINDOW_WORDS:
-            reached[place - at] = end
-            yield start, end, item
-    for size, (whole, which) in index.short.items():
-        for start, j in _matches(whole, shingles(words, size)):
-            if start + size <= bounds[np.searchsorted(bounds, start, "right")]:
-                yield start, start + size, int(which[j])
-
-
-def _blocks(benchmark: DataFrame) -> Iterator[Index]:
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[bool, Index]]:
+    """The blocks of the benchmark one after another, and whether each is the last. Equal items are indexed once."""
     def hashes(texts: pa.Array) -> list[pa.Array]:
         found = []
         for _, _, data, offsets in text_chunks(texts):
@@ -120,12 +124,13 @@ def _blocks(benchmark: DataFrame) -> Iterator[Index]:
             found += [words.hashes[a:b].tobytes() for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
         return [pa.array(found, pa.binary())]
 
-    items = saved(scan_texts(benchmark, hashes, "words binary", ["item_id"]).where("length(words) > 0"), "benchmark-words")
-    total = items.agg(F.sum(F.length("words") / 8)).first()[0] or 0
+    items = scan_texts(benchmark, hashes, "words binary", ["item_id"]).where("length(words) > 0")
+    items = saved(items.groupBy("words").agg(F.collect_set("document.item_id").alias("ids")), "benchmark-words")
+    total = items.agg(F.sum(F.length("words") / 8 + F.size("ids"))).first()[0] or 0
     count = 1 if total <= BLOCK_WORDS else int(2 * total // BLOCK_WORDS) + 1
     for block in range(count):
-        rows = items.where(F.pmod(F.xxhash64("words"), F.lit(count)) == block).select("document.item_id", "words").collect()
-        yield build_index([r.item_id for r in rows], [np.frombuffer(r.words, np.uint64) for r in rows])
+        rows = items.where(F.pmod(F.xxhash64("words"), F.lit(count)) == block).collect()
+        yield block == count - 1, build_index([r.ids for r in rows], [np.frombuffer(r.words, np.uint64) for r in rows])
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -134,20 +139,21 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, carry: Sequenc
     ``runs`` are the ``[start, end)`` word ranges that lie inside any occurrence of ten
     consecutive words of a benchmark item, or of a whole shorter item; ``hit_words``
     counts them. ``items`` are the distinct ids of those items; an item without an id counts
-    for ``runs`` only. Words are runs of ASCII letters, digits and non-ASCII characters, A-Z
+    for ``runs`` only, and repeated items count once. Words are runs of ASCII letters, digits and non-ASCII characters, A-Z
     in lower case. A null text has no words; an item without words matches nothing.
+    Every row of ``documents`` is judged by itself, repeated rows too.
     """
-    spark = documents.sparkSession
-    blocks = [spark.sparkContext.broadcast(index) for index in _blocks(benchmark)]
     none = F.array().cast("array<array<long>>").alias("runs"), F.array().cast("array<long>").alias("items")
     found = documents.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("document"), "text", *none)
-    for i, block in enumerate(blocks, 1):
-        last = i == len(blocks)
+    for last, index in _blocks(benchmark):
+        block = documents.sparkSession.sparkContext.broadcast(index)
         carried = ["document", "runs", "items"] if last else ["document", "runs", "items", "text"]
         found = scan_texts(found, partial(_find, block), _FIELDS, carried).select(
             "document.document", *([] if last else ["document.text"]), "n_words",
             F.concat("document.runs", "runs").alias("runs"), F.array_union("document.items", "items").alias("items"))
-        found = found if last else saved(found, "overlap")
+        if not last:
+            found = saved(found, "overlap")
+            block.destroy()
     return found
 
 
@@ -155,27 +161,23 @@ def _find(block: Broadcast, texts: pa.Array) -> list[pa.Array]:
     index, counts, runs, items = block.value, [], [], []
     for _, _, data, offsets in text_chunks(texts):
         words = hash_words(data, offsets, ALPHANUMERIC)
-        found: dict[int, list[tuple[int, int, int]]] = {}
-        for start, end, item in common_runs(index, words.hashes, words.bounds):
-            text = int(np.searchsorted(words.bounds, start, "right")) - 1
-            first = int(words.bounds[text])
-            found.setdefault(text, []).append((start - first, end - first, item))
+        shared = [(size, starts, hashes, np.searchsorted(starts, words.bounds)) for size, starts, hashes in shared_windows(index, words.hashes, words.bounds)]
         for i, size in enumerate(np.diff(words.bounds).tolist()):
-            own = found.get(i, [])
+            own = [(size, starts[at[i] : at[i + 1]] - words.bounds[i], hashes[at[i] : at[i + 1]]) for size, starts, hashes, at in shared if at[i] < at[i + 1]]
             counts.append(size)
-            runs.append(_merged([run[:2] for run in own]))
-            items.append(sorted({index.ids[item] for _, _, item in own} - {None}))
+            runs.append(_merged(own) if own else [])
+            items.append(sorted({name for size, _, hashes in own for item in holders(index.windows[size], hashes).tolist() for name in index.ids[item]}))
     return [pa.array(counts, pa.int64()), pa.array(runs, pa.list_(pa.list_(pa.int64()))), pa.array(items, pa.list_(pa.int64()))]
 
 
-def _merged(runs: list[tuple[int, int]]) -> list[list[int]]:
-    merged: list[list[int]] = []
-    for start, end in sorted(runs):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
+def _merged(windows: list[tuple[int, np.ndarray, np.ndarray]]) -> list[list[int]]:
+    """Disjoint ``[start, end)`` ranges that cover the windows of one text."""
+    starts = np.concatenate([starts for _, starts, _ in windows])
+    ends = np.concatenate([starts + size for size, starts, _ in windows])
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(np.concatenate([[True], starts[1:] > ends[:-1]]))
+    return np.stack([starts[new], ends[np.append(new[1:] - 1, len(ends) - 1)]], axis=1).tolist()
 
 
 def hit_words(runs: Column) -> Column:
