@@ -43,6 +43,14 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def insert_with_key_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """The same insert, reading only stored partitions that may hold a key of the log by their Bloom filters."""
+    run = new_run(spark, "insert-with-key-filter")
+    store = seeded_store(spark, folder, run)
+    store.insert_new(typed_log(spark, folder), key_filter=store.build_key_filter(f"{run}/key_filter"))
+    return store.read()
+
+
 def upsert_last(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the canonical log into a copy of the stored table: last good arrival wins per key."""
     store = seeded_store(spark, folder, new_run(spark, "upsert-last"))

@@ -1,6 +1,7 @@
 """Writers: message topics (Kafka or archived topic folders) and the stored quote table."""
 
 from quotestream.sinks.history import QuoteHistory
+from quotestream.sinks.key_filter import KeyFilter
 from quotestream.sinks.store import (
     QuoteStore,
     ensure_table,
@@ -10,6 +11,7 @@ from quotestream.sinks.store import (
 from quotestream.sinks.topics import publish, publish_checked
 
 __all__ = [
+    "KeyFilter",
     "QuoteHistory",
     "QuoteStore",
     "ensure_table",

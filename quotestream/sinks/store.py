@@ -42,6 +42,7 @@ from quotestream.schema import (
     TRADE_DATE,
 )
 from quotestream.session import remove_own_folder, run_folder
+from quotestream.sinks.key_filter import KeyFilter
 
 # SQL words a namespace or table may not be named, whatever their case.
 RESERVED_WORDS = frozenset(
@@ -247,17 +248,32 @@ class QuoteStore:
         """``quotes`` whose keys are not stored yet; only the partitions they belong to are read."""
         return self._new(with_partition_columns(quotes, self.buckets)).select(quotes.columns)
 
-    def insert_new(self, quotes: DataFrame, order: Sequence[str] = POSITION) -> None:
+    def build_key_filter(self, path: str) -> KeyFilter:
+        """A filter of all stored keys in the new folder ``path``, to be given to every later insert."""
+        made = KeyFilter(self.spark, path)
+        made.add(self.spark.table(self.name))
+        return made
+
+    def insert_new(self, quotes: DataFrame, order: Sequence[str] = POSITION, key_filter: KeyFilter | None = None) -> None:
         """Store each key's first arrival by ``order``, only for keys not already stored.
 
-        Stored rows are never rewritten, and running the same batch again adds nothing.
+        Stored rows are never rewritten, and running the same batch again adds nothing. With a
+        ``key_filter`` of all stored keys, only partitions that may hold a key of the batch are
+        read; the result is the same, and the filter learns the new keys.
         """
-        winners = with_partition_columns(first_arrival(quotes, order), self.buckets).persist()
+        winners = with_partition_columns(first_arrival(quotes, order), self.buckets)
+        winners = (key_filter.flag(winners) if key_filter else winners).persist()
         new = None
         try:
             # The new keys are read twice by the clustered write (boundary sample, then
             # the write itself), so they are kept rather than joined twice.
-            new = self._new(winners).persist()
+            if key_filter:
+                unknown = winners.where("not known")
+                new = unknown.unionByName(self._new(winners.where("known"))).persist()
+                # Known before they are stored: a failure in between costs a needless read, not a repeated key.
+                key_filter.add(new)
+            else:
+                new = self._new(winners).persist()
             self._write(new, overwrite=False)
         finally:
             winners.unpersist()
