@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quotestream.llm.graph import components
 from quotestream.llm.pieces import forget_pieces
-from quotestream.llm.storage import read_table, saved
+from quotestream.llm.storage import kept, read_table, saved, working_tables
 from quotestream.llm.words import SPACED, hash_words, mix, shingle_sets, text_chunks
 
 BANDS, BAND_REGISTERS = 32, 4
@@ -325,7 +325,8 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percen
 
     Of rows that repeat an id one stays. Rows without an id, and blank texts, all stay.
     """
-    groups = saved(near_duplicates(documents, shingle_words, percent).where("doc_id is not null"), "groups")
+    with working_tables(documents.sparkSession):
+        groups = kept(near_duplicates(documents, shingle_words, percent).where("doc_id is not null"), "groups")
     left = documents.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
     repeated = saved(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     if repeated.isEmpty():

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotestream.llm import decontamination, language_id, mixing, near_dedup, passages, token_counts, token_files, url_filter, vector_search, warc
+from quotestream.llm import decontamination, language_id, mixing, near_dedup, passages, storage, token_counts, token_files, url_filter, vector_search, warc
 from quotestream.llm.graph import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, document string, size long"
@@ -238,3 +238,12 @@ def test_blocks_with_long_texts(spark, monkeypatch, size):
                     group[a] = group[b] = min(group[a], group[b])
     found = rows_by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
     assert {i: row.component_id for i, row in found.items()} == group
+
+
+def test_working_tables_go_and_kept_ones_stay(spark):
+    with storage.working_tables(spark):
+        working = storage.saved(spark.range(10).repartition(3), "working")
+        result = storage.kept(working.where("id < 4"), "result")
+        folder = working.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder) and result.count() == 4
