@@ -39,3 +39,18 @@ def test_few_unknown_keys_look_known(spark, small_dir):
     # Made-up symbols on the stored days.
     others = with_partition_columns(stored_quotes(spark, small_dir).withColumn("symbol", F.concat(F.lit("made-up-"), "symbol")))
     assert known.flag(others).where("known").count() <= 0.03 * others.count()
+
+
+def test_a_filtered_insert_computes_its_quotes_once(spark, small_dir):
+    run = run_folder(spark, "test-key-filter")
+    store = seeded_store(spark, small_dir, run)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    typed = typed_log(spark, small_dir)
+    store.insert_new(typed.mapInArrow(counted, typed.schema), key_filter=store.build_key_filter(f"{run}/filter"))
+    assert seen.value == typed.count()
