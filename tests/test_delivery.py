@@ -45,6 +45,22 @@ def test_quotes_are_reported_as_deadlines_pass(spark):
     assert report_undelivered(spark, quotes.where("false"), sent.where("false"), run_folder(spark, "test-undelivered")).isEmpty()
 
 
+def test_a_replay_computes_each_table_once(spark):
+    # Made-up quotes, one an hour, and a message for each.
+    times = "timestamp_seconds(1772460000 + 3600 * id)"
+    quotes = spark.range(40).selectExpr("id as response_id", "0 as quote_index", "'A' as symbol", f"{times} as last_trade_date_time")
+    sent = quotes.select("symbol", "last_trade_date_time", F.col("last_trade_date_time").alias("timestamp"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert report_undelivered(spark, quotes, sent.mapInArrow(counted, sent.schema), run_folder(spark, "test-undelivered")).isEmpty()
+    assert seen.value == 40
+
+
 def halves(spark, folder, run):
     """A log that arrives in two parts."""
     log = canonical_log(spark, folder)
