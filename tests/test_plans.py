@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quotestream.operators.decoding import split_good_and_bad
 from quotestream.plans import common, loads, messages, stored
 from quotestream.session import run_folder
 from quotestream.sinks.store import with_partition_columns
@@ -37,6 +38,11 @@ def test_decoding_reads_only_needed_columns_and_parses_once(spark, small_dir):
     assert "Generate explode(array(" in plan and plan.count("from_json(") == 1
 
 
+def test_splitting_types_each_field_once(spark, small_dir):
+    plan = executed(split_good_and_bad(common.canonical_log(spark, small_dir)))
+    assert plan.count("from_json(") == 1 and plan.count("gettimestamp(") == 1
+
+
 def test_topic_filter_reaches_the_scan(spark, small_dir):
     plan = executed(messages.batch_scan(spark, small_dir))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,quotes_other)]" in plan
