@@ -43,6 +43,11 @@ def test_splitting_types_each_field_once(spark, small_dir):
     assert plan.count("from_json(") == 1 and plan.count("gettimestamp(") == 1
 
 
+def test_splitting_keeps_the_text_of_bad_messages_only(spark, small_dir):
+    flagged = split_good_and_bad(common.canonical_log(spark, small_dir))
+    assert flagged.where("reason is null and raw is not null").isEmpty() and not flagged.where("raw is not null").isEmpty()
+
+
 def test_topic_filter_reaches_the_scan(spark, small_dir):
     plan = executed(messages.batch_scan(spark, small_dir))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,quotes_other)]" in plan
