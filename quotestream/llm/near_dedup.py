@@ -45,7 +45,7 @@ _FACTORS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32)
 _BAND_SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
-_SKETCHES = "doc_id long, n_shingles long, fingerprint binary, registers binary, bands array<long>"
+_SKETCHES = "doc_id long, n_shingles long, fingerprint binary, registers binary"
 
 
 def set_sketch(members: np.ndarray) -> np.ndarray:
@@ -66,10 +66,11 @@ def set_sketch(members: np.ndarray) -> np.ndarray:
 
 
 def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One 64-bit bucket key for each band of the registers."""
-    keys = _BAND_SEEDS.copy()
-    for column in registers.reshape(BANDS, BAND_REGISTERS).T:
-        keys = mix(keys + column.astype(np.uint64) + np.uint64(1))
+    """One 64-bit bucket key for each band of each row of ``registers``."""
+    bands = registers.reshape(-1, BANDS, BAND_REGISTERS)
+    keys = np.tile(_BAND_SEEDS, (len(bands), 1))
+    for i in range(BAND_REGISTERS):
+        keys = mix(keys + bands[:, :, i].astype(np.uint64) + np.uint64(1))
     return keys.view(np.int64)
 
 
@@ -96,25 +97,35 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Set size, fingerprint, registers and band keys of every document; empty sets have no bands."""
+    """Set size, fingerprint and registers of every document; empty sets have no registers."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_pieces()
         for batch in batches:
-            sizes, prints, registers, bands = [], [], [], []
+            sizes, prints, registers = [], [], []
             for _, members in _sets(batch, shingle_words):
-                row = set_sketch(members) if len(members) else None
                 sizes.append(len(members))
                 prints.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
-                registers.append(None if row is None else row.tobytes())
-                bands.append(None if row is None else band_keys(row))
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(registers, pa.binary()),
-                       pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "fingerprint", "registers", "bands"])
+                registers.append(set_sketch(members).tobytes() if len(members) else None)
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(registers, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "fingerprint", "registers"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, _SKETCHES)
 
 
+def _bucket_entries(sketches: DataFrame) -> DataFrame:
+    """``doc_id, bucket``: every document in the bucket of each of its bands."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = band_keys(np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16))
+                ids = np.repeat(batch.column("doc_id").to_numpy(), BANDS)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel())], ["doc_id", "bucket"])
+
+    return sketches.select("doc_id", "registers").mapInArrow(entries, "doc_id long, bucket long")
+
+
 def _least_similarity(percent: int) -> float:
     """Five standard errors of a sketch's estimate below the threshold."""
     return percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
@@ -296,7 +307,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     chosen = filled.join(classes.select("row"), "row", "left_semi")
     chosen = saved(chosen.drop("fingerprint", "row"), "representatives")
     classes = classes.select("fingerprint", F.col("doc_id").alias("first"))
-    entries = chosen.select("doc_id", F.explode("bands").alias("bucket"))
+    entries = _bucket_entries(chosen)
 
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n")).where("n > 1")
     shared = saved(shared, "shared-buckets")

@@ -72,6 +72,11 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
+def test_sketches_hold_little_but_registers(documents):
+    sketches = near_dedup.sketch_documents(documents, 3).toArrow()
+    assert sketches.nbytes < (2 * near_dedup.REGISTERS + 64) * sketches.num_rows
+
+
 def test_sketches_merge():
     a, b = (np.random.default_rng(i).integers(0, 2**63, 400).astype(np.uint64) for i in (1, 2))
     merged = np.maximum(near_dedup.set_sketch(a), near_dedup.set_sketch(b))
