@@ -75,7 +75,7 @@ def tokenizer(definition: str) -> tuple[Tokenizer, tuple[str, ...]]:
 
 def split_pieces(texts: pa.Array, special: tuple[str, ...] = ()) -> Iterator[Pieces]:
     """The pieces of all ``texts``, in chunks of whole texts; a null has none."""
-    for _, _, data, offsets in text_chunks(texts):
+    for _, _, data, offsets in text_chunks(texts, 1 << 20):
         text = data.tobytes().decode()
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         if len(codes) < len(data):
