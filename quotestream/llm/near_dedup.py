@@ -39,6 +39,7 @@ from quotestream.llm.words import SPACED, hash_words, mix, shingle_sets, text_ch
 BANDS, BAND_REGISTERS = 32, 4
 REGISTERS = BANDS * BAND_REGISTERS
 BLOCK_DOCUMENTS, BLOCK_BYTES = 512, 8 << 20
+_ESTIMATED_PAIRS = 256
 _SCALE, _RATE, _LAST = 1.001, 20.0, 2**16 - 1
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -75,7 +76,15 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity of each pair of sketches (rows of ``a`` and ``b``), given the set sizes."""
+    """Most likely Jaccard similarity of each pair of sketches (rows of ``a`` and ``b``), given the set sizes.
+
+    Pairs are taken in blocks: the likelihoods of a pair need many times the memory of its sketches.
+    """
+    blocks = [slice(first, first + _ESTIMATED_PAIRS) for first in range(0, len(a), _ESTIMATED_PAIRS)]
+    return np.concatenate([np.zeros(0), *(_most_likely(a[block], b[block], size_a[block], size_b[block]) for block in blocks)])
+
+
+def _most_likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     greater, less = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
     u, v = (size_a / (size_a + size_b))[:, None], (size_b / (size_a + size_b))[:, None]
     similarity = np.linspace(0, 1, 101)[None, :] * np.minimum(u / v, v / u)

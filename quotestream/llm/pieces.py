@@ -75,7 +75,7 @@ def tokenizer(definition: str) -> tuple[Tokenizer, tuple[str, ...]]:
 
 def split_pieces(texts: pa.Array, special: tuple[str, ...] = ()) -> Iterator[Pieces]:
     """The pieces of all ``texts``, in chunks of whole texts; a null has none."""
-    for _, _, data, offsets in text_chunks(texts, 1 << 20):
+    for _, _, data, offsets in text_chunks(texts, 1 << 18):
         text = data.tobytes().decode()
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         if len(codes) < len(data):
@@ -123,10 +123,11 @@ def forget_pieces() -> None:
     """Free what all stores of this worker remember.
 
     Workers serve one job after another. A job that needs memory itself calls this, so that
-    it doesn't carry along the pieces of an earlier one.
+    it doesn't carry along the pieces of an earlier one, nor the memory that Arrow keeps for reuse.
     """
     for store in _stores:
         store.forget()
+    pa.default_memory_pool().release_unused()
 
 
 class PieceStore:

@@ -31,6 +31,19 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uin
 """The four value lengths, in bytes, that each control byte stands for."""
 
 
+def rank(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids``, most frequent first, and the place of each id among them.
+
+    Ids are counted in a table as long as the vocabulary, which takes less memory than sorting them.
+    """
+    counts = np.bincount(ids)
+    tokens = np.flatnonzero(counts)
+    ranking = tokens[np.argsort(-counts[tokens], kind="stable")]
+    places = np.zeros(len(counts), np.uint32)
+    places[ranking] = np.arange(len(ranking))
+    return ranking, places[ids]
+
+
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """``values`` below 2**32 as control bytes and data bytes."""
     values = values.astype("<u4")
@@ -82,11 +95,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, keep
 
         def block() -> pa.RecordBatch:
             doc_ids, ids, sizes = (np.concatenate(part) for part in zip(*waiting, strict=True))
-            tokens, ranks, counts = np.unique(ids, return_inverse=True, return_counts=True)
-            order = np.argsort(-counts, kind="stable")
-            place = np.empty(len(order), np.uint32)
-            place[order] = np.arange(len(order))
-            row = [shard, before, len(ids), doc_ids.tobytes(), sizes.astype("<u4").tobytes(), tokens[order].astype("<u4").tobytes(), *pack(place[ranks])]
+            ranking, ranks = rank(ids)
+            row = [shard, before, len(ids), doc_ids.tobytes(), sizes.astype("<u4").tobytes(), ranking.astype("<u4").tobytes(), *pack(ranks)]
             kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 5]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], [f.split()[0] for f in _BLOCKS.split(", ")])
 
