@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotestream.plans import loads, stored
 from quotestream.plans.common import seeded_store, typed_log
 from quotestream.session import run_folder, unique_name
-from quotestream.sinks.store import QuoteStore, ensure_table, reconcile_table
+from quotestream.sinks.store import QuoteStore, ensure_table, reconcile_table, with_partition_columns
 from tests import helpers as H
 
 
@@ -94,6 +94,21 @@ def test_same_upsert_again_writes_nothing(spark, small_dir, tie):
     assert _files(_table_dir(spark, store)) == before
 
 
+def test_upsert_does_not_gather_the_rows_of_a_day(spark, small_dir):
+    store = seeded_store(spark, small_dir, run_folder(spark, "test-carried"))
+    stored = with_partition_columns(store.read(), store.buckets)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        kept = store._carried_over(stored.where("symbol < 'M'"))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    joins = [line for line in plan.splitlines() if "Join" in line and "[trade_date#" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_rows_survive_a_failed_overwrite(spark, small_dir, monkeypatch):
     run = run_folder(spark, "test-failure")
     store = seeded_store(spark, small_dir, run)
